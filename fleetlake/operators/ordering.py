@@ -108,6 +108,40 @@ def previous_values(
     )
 
 
+def forward_fill(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    partitions: int | None = None,
+    prefix: str = "last_",
+) -> DataFrame:
+    """Add ``<prefix><col>``: the latest non-NULL col at or before each row within ``by``.
+
+    The carry into a range partition is the last non-NULL value of the earlier ranges of
+    the same key, found on the per-(partition, key) summary.
+    """
+    by, order, cols = list(by), list(order), list(cols)
+    r = _ranged(df, by + order, partitions)
+    w = (
+        Window.partitionBy(PART, *by)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = r.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_l_{c}") for c in cols])
+    key = F.struct(*order)
+    last = r.groupBy(PART, *by).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_t_{c}") for c in cols]
+    )
+    wb = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(PART, *by, *[F.last(f"_t_{c}", ignorenulls=True).over(wb).alias(f"_c_{c}") for c in cols])
+    out = _join_back(local, carry, by)
+    return out.select(
+        *[F.col(c) for c in df.columns],
+        *[F.coalesce(F.col(f"_l_{c}"), F.col(f"_c_{c}")).alias(f"{prefix}{c}") for c in cols],
+    )
+
+
 def positions(
     df: DataFrame,
     order: Sequence[str],
