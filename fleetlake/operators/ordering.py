@@ -2,11 +2,11 @@
 
 A window partitioned by a key sends every row of that key to one task, so a key
 holding a third of the rows makes one task do a third of the work. The helpers here
-instead range-partition on ``by + order`` (a hot key spans several partitions),
-compute the value inside each partition with an ordinary window, and repair the first
-rows of each partition from a small per-partition summary: a carry of earlier sums,
-or the last row of the previous partition holding the same key. The summary has at
-most one row per (partition, key) and is joined back on those columns.
+instead cut ``by + order`` into ranges (a hot key spans several ranges), compute the
+value inside each (range, key) with an ordinary window, and repair the first rows of
+each range from a small per-range summary: a carry of earlier sums, or the last row of
+the previous range holding the same key. The summary has at most one row per (range,
+key) and is joined back on those columns.
 
 All order columns are ascending. Ties in ``order`` are broken arbitrarily, so callers
 include a unique column (or accept any order among exact copies).
@@ -28,11 +28,57 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bounds(df: DataFrame, keys: Sequence[str], n: int) -> list:
+    """Up to ``n - 1`` ascending split points of ``struct(keys)`` from a bounded sample.
+
+    The sample holds about 64 rows per range, so what reaches the driver grows with the
+    number of ranges, never with the data.
+    """
+    if n <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    frac = min(1.0, 1.25 * n * 64 / total)
+    sample = [tuple(r) for r in df.select(*keys).sample(False, frac, seed=17).orderBy(*keys).collect()]
+    if not sample:
+        return []
+    step = len(sample) / n
+    picks = [sample[min(len(sample) - 1, int(step * i))] for i in range(1, n)]
+    out: list = []
+    for p in picks:
+        if not out or p != out[-1]:
+            out.append(p)
+    return out
+
+
+def _bucket(key: Column, bounds: list, types: list) -> Column:
+    """Number of split points strictly below ``key``, by binary search over literals."""
+
+    def lit(point) -> Column:
+        return F.struct(*[F.lit(v).cast(t) for v, t in zip(point, types)])
+
+    def count_below(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > lit(bounds[mid]), count_below(mid + 1, hi)).otherwise(count_below(lo, mid))
+
+    return count_below(0, len(bounds))
+
+
 def _ranged(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """Tag each row with its range of ``struct(keys)``.
+
+    The range is a pure function of the row (split points are literals taken once from
+    a sample), so every branch of a plan, and every retry of a lost task, agrees on it.
+    Windows and summaries then group by (range, key), which Spark hash-partitions.
+    """
     n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *[F.col(k) for k in keys]).withColumn(
-        PART, F.spark_partition_id()
-    )
+    keys = list(keys)
+    types = [df.schema[k].dataType for k in keys]
+    bounds = _bounds(df, keys, n)
+    return df.withColumn(PART, _bucket(F.struct(*[F.col(k) for k in keys]), bounds, types))
 
 
 def _join_back(big: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
