@@ -156,12 +156,17 @@ def time_since_last(frame: DataFrame, by: Sequence[str] = (), partitions: int |
     )
 
 
-def apply_features(frame: DataFrame, lookups: Lookups, fills: DataFrame | None = None) -> DataFrame:
-    """Feature rows for ``frame`` (already carrying TimeSinceLastTx) from fitted lookups."""
+def apply_features(
+    frame: DataFrame, lookups: Lookups, fills: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Feature rows for ``frame`` (already carrying TimeSinceLastTx) from fitted lookups.
+
+    ``keep`` are further columns of ``frame`` carried through unchanged.
+    """
     fills = fills if fills is not None else lookups.fills
     cleaned = frame.select(
         "TransactionID", *[c for c in ("subset",) if c in frame.columns], "isFraud", "TransactionDT",
-        "TransactionAmt", "ProductCD", "card1", "TimeSinceLastTx",
+        "TransactionAmt", "ProductCD", "card1", "TimeSinceLastTx", *keep,
         *clean(frame, fills, [*BASE_FEATURES, "P_emaildomain"]),
     )
     joined = cleaned.join(lookups.product_freq, "ProductCD", "left").join(lookups.card_counts, "card1", "left")
@@ -172,7 +177,7 @@ def apply_features(frame: DataFrame, lookups: Lookups, fills: DataFrame | None =
         F.col("TxCount_24h").cast("long").alias("TxCount_24h"),
         risky_email(F.col("P_emaildomain")).alias("RiskyEmail"),
         F.col("TimeSinceLastTx").cast("long").alias("TimeSinceLastTx"),
-        *BASE_FEATURES,
+        *BASE_FEATURES, *keep,
     )
 
 
