@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.ordering import positions
 from fleetlake.schemas import REQUIRED, SENSOR_READINGS, USER_EVENTS
 from fleetlake.session import new_work_dir
-from fleetlake.sources import formats
+from fleetlake.sources import formats, generate
 from fleetlake.sources.tables import read_table
 
 FLEET_TABLES = ("devices", "sensors", "sensor_readings", "alerts")
@@ -381,3 +381,9 @@ def find_documents_job(spark: SparkSession, root: str, event_type: str = "purcha
 
 def sql_query_job(spark: SparkSession, root: str) -> DataFrame:
     return sql_query(spark, root, DEFAULT_SQL, {"start": dt.datetime(2024, 3, 1)})
+
+
+def generate_iot_tables_job(spark: SparkSession, root: str, copies: int = 4, seed: int = 7) -> DataFrame:
+    """The fleet under ``root`` scaled to ``copies`` times its size, written as new tables."""
+    tables = generate.scale_fleet(*[read_table(spark, root, n) for n in generate.FLEET_TABLES], copies, seed)
+    return generate.write_fleet(tables, new_work_dir(spark, "generated_fleet"))
