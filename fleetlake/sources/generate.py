@@ -151,3 +151,47 @@ def write_fleet(tables: dict[str, DataFrame], target: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Event types of the generated user events.
+EVENT_TYPES = ("click", "view", "purchase", "signup", "scroll")
+
+
+def generate_sensor_data(
+    spark: SparkSession, n: int, sensors: int = 100, days: int = 365, as_of: str | dt.datetime = "2024-03-25 12:00:00",
+    seed: int = 7,
+) -> DataFrame:
+    """``n`` rows of ``id, sensor_id, timestamp, value``: sensors 1..``sensors``, times over
+    the ``days`` before ``as_of``, values uniform in [0, 100)."""
+    use_utc(spark)
+    as_of = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    span_us = int(days) * 86_400_000_000
+    return spark.range(1, n + 1).select(
+        F.col("id"),
+        (F.floor(uniform(seed, "id", F.lit("sensor")) * sensors) + 1).cast("int").alias("sensor_id"),
+        F.timestamp_micros(F.lit(int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
+                           - F.floor(uniform(seed, "id", F.lit("t")) * span_us).cast("long")).alias("timestamp"),
+        (uniform(seed, "id", F.lit("value")) * 100).alias("value"),
+    )
+
+
+def generate_events(
+    spark: SparkSession, n: int, users: int = 1000, days: int = 30, as_of: str | dt.datetime = "2024-03-25 12:00:00",
+    seed: int = 7,
+) -> DataFrame:
+    """``n`` user events over the ``days`` before ``as_of`` with a nested payload
+    (reference text, a value in [0, 100) and a flag)."""
+    use_utc(spark)
+    as_of = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    span_us = int(days) * 86_400_000_000
+    return spark.range(n).select(
+        (F.floor(uniform(seed, "id", F.lit("user")) * users) + 1).cast("long").alias("user_id"),
+        F.timestamp_micros(F.lit(int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
+                           - F.floor(uniform(seed, "id", F.lit("t")) * span_us).cast("long")).alias("created_at"),
+        pick(EVENT_TYPES, uniform(seed, "id", F.lit("type"))).alias("type"),
+        F.struct(
+            F.concat(F.lit("ref-"), F.col("id").cast("string")).alias("ref"),
+            F.round(uniform(seed, "id", F.lit("val")) * 100, 2).alias("val"),
+            (uniform(seed, "id", F.lit("ok")) < 0.5).alias("ok"),
+        ).alias("payload"),
+    )

@@ -47,3 +47,24 @@ def test_generate_job_reports_rows_per_table(spark, odd):
     got = {r["table_name"]: r["rows"] for r in loads.generate_iot_tables_job(spark, odd, copies=2).collect()}
     want = {n: 2 * read_table(spark, odd, n).count() for n in generate.FLEET_TABLES}
     assert got == want
+
+
+def test_sensor_data_and_events_generators(spark):
+    sd = generate.generate_sensor_data(spark, 5000, sensors=100, days=365)
+    lo, hi, smin, smax, n = sd.agg(F.min("value"), F.max("value"), F.min("sensor_id"), F.max("sensor_id"),
+                                   F.countDistinct("id")).first()
+    assert n == 5000 and 0 <= lo and hi < 100 and 1 <= smin and smax <= 100
+    ev = generate.generate_events(spark, 2000, users=50)
+    assert ev.count() == 2000 and ev.select("user_id").distinct().count() <= 50
+    assert set(r[0] for r in ev.select("type").distinct().collect()) <= set(generate.EVENT_TYPES)
+    assert ev.where(F.col("payload.val") >= 100).count() == 0
+
+
+def test_reshape_and_catalog(spark):
+    from fleetlake.sources.tables import catalog_tables, reshape_columns
+
+    df = spark.createDataFrame([(1, "a")], "x int, y string")
+    out = reshape_columns(df, keep=["y"], rename={"y": "name"}, constants={"source": "test"})
+    assert out.columns == ["name", "source"] and out.first() == ("a", "test")
+    df.createOrReplaceTempView("reshape_probe")
+    assert "reshape_probe" in [r["tableName"] for r in catalog_tables(spark).collect()]
