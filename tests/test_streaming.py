@@ -66,6 +66,7 @@ def test_reading_load_is_exactly_once_across_restart_and_replay(spark):
 
 def test_reading_load_fails_on_a_row_without_required_fields(spark):
     base = tempfile.mkdtemp(prefix="reading-bad-")
+    # made up for the test: a reading without its id
     bad = [(None, "s1", "d1", t("2024-03-01 10:00:00"), 1.0, t("2024-03-01 10:00:01"))]
     land(spark, bad, SENSOR_READINGS, f"{base}/landing")
     with pytest.raises(StreamingQueryException):
