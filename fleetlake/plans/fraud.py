@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from fleetlake.operators.ordering import forward_fill, positions, previous_values, running_sums, seeded_hash
 from fleetlake.operators.quantiles import approx_medians, exact_medians, present
-from fleetlake.session import new_work_dir
+from fleetlake.session import checkpointed, new_work_dir
 from fleetlake.sources.tables import read_table
 
 # Sparse columns are dropped when fewer than this share of a frame's rows hold a value.
@@ -201,7 +201,9 @@ def fraud_feature_matrix(
     joined = with_identity(tx, identity).withColumn(
         "subset", F.when(F.col("TransactionDT") < split, F.lit("train")).otherwise(F.lit("test"))
     )
-    joined = time_since_last(joined, ["subset"])
+    # Written once to the shared checkpoint folder: the fills, lookups and both feature
+    # frames all read it, and each would otherwise re-run the join and the ordered step.
+    joined = checkpointed(time_since_last(joined, ["subset"]))
     train, test = joined.where(F.col("subset") == "train"), joined.where(F.col("subset") == "test")
     lookups = fit_lookups(train)
     test_fills = fit_fills(test)

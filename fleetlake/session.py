@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -36,3 +36,13 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path for one run of one job."""
     return f"{work_root(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the shared checkpoint folder, lineage cut.
+
+    A reliable checkpoint survives a lost executor (unlike a local one), so a step that
+    many later steps read is neither recomputed by each nor lost with a machine.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
