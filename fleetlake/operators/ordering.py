@@ -31,16 +31,16 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 def _bounds(df: DataFrame, keys: Sequence[str], n: int) -> list:
     """Up to ``n - 1`` ascending split points of ``struct(keys)`` from a bounded sample.
 
-    The sample holds about 64 rows per range, so what reaches the driver grows with the
+    The sample is the ``64 * n`` rows with the smallest seeded random tag, a uniform
+    sample without replacement taken in one pass (each task keeps its own smallest
+    ``64 * n`` and only those are merged), so what reaches the driver grows with the
     number of ranges, never with the data.
     """
     if n <= 1:
         return []
-    total = df.count()
-    if total == 0:
-        return []
-    frac = min(1.0, 1.25 * n * 64 / total)
-    sample = [tuple(r) for r in df.select(*keys).sample(False, frac, seed=17).orderBy(*keys).collect()]
+    tagged = df.select(*keys, F.rand(17).alias("_tag"))
+    picked = tagged.orderBy("_tag").limit(64 * n).select(*keys)
+    sample = [tuple(r) for r in picked.orderBy(*keys).collect()]
     if not sample:
         return []
     step = len(sample) / n
