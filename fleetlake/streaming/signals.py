@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import COUNTER_SAMPLES, REQUEST_LOG, SPANS
@@ -56,12 +56,15 @@ def stream_counters(
 
 
 def latest_window_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """Per (service, window), the counts written by the latest batch that changed it."""
-    latest = Window.partitionBy("service", "window_start").orderBy(F.col("batch_id").desc())
+    """Per (service, window), the counts written by the latest batch that changed it.
+
+    ``max_by`` combines on the map side, so each task sends one row per window it holds.
+    """
     rows = spark.read.parquet(updates)
-    return rows.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).select(
-        "service", "window_start", "window_end", "request_count", "error_count"
+    latest = rows.groupBy("service", "window_start").agg(
+        F.max_by(F.struct("window_end", "request_count", "error_count"), "batch_id").alias("v")
     )
+    return latest.select("service", "window_start", "v.window_end", "v.request_count", "v.error_count")
 
 
 def route_signals(
