@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.ordering import previous_values
-from fleetlake.session import new_work_dir
+from fleetlake.session import checkpointed, new_work_dir
 from fleetlake.sources.tables import read_table
 
 # Default cutoff of the time-bounded queries: a midday instant, so rows after it exist.
@@ -292,17 +292,29 @@ def _located_values(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+# Largest (device, extreme value) table that is broadcast instead of shuffled: two rows
+# per device, so this holds fleets of up to half a million devices.
+EXTREMES_BROADCAST_ROWS = 1_000_000
+
+
 def _extremes(readings: DataFrame, sensors: DataFrame, devices: DataFrame, both: bool) -> DataFrame:
     located = _located_values(readings, sensors)
-    bounds = located.groupBy("device_id").agg(F.max("reading_value").alias("hi"), F.min("reading_value").alias("lo"))
+    # One map-side combined pass gives each device's max and min. The result (one row per
+    # device) is written once, so its size is known before the second pass is planned.
+    bounds = checkpointed(
+        located.groupBy("device_id").agg(F.max("reading_value").alias("hi"), F.min("reading_value").alias("lo"))
+    )
+    small = bounds.count() * 2 <= EXTREMES_BROADCAST_ROWS
     hi = bounds.select("device_id", F.col("hi").alias("reading_value"), F.lit("MAX").alias("extreme_type"))
     lo = bounds
     if not both:
         lo = lo.where(F.col("lo") != F.col("hi"))
     lo = lo.select("device_id", F.col("lo").alias("reading_value"), F.lit("MIN").alias("extreme_type"))
     targets = hi.unionByName(lo)
-    # Joining on (device, value) spreads a busy device over many keys; only rows equal
-    # to an extreme survive, and device names are attached to those few rows only.
+    # Broadcast, the second pass is a filter inside the scan's stage with no shuffle.
+    # Otherwise joining on (device, value) spreads a busy device over many keys. Either
+    # way only rows equal to an extreme survive, and names are attached to those only.
+    targets = F.broadcast(targets) if small else targets
     return (
         located.join(targets, ["device_id", "reading_value"])
         .join(devices.select("device_id", F.col("name").alias("device_name")), "device_id")
