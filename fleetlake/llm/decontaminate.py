@@ -26,6 +26,8 @@ PASSAGE_WORDS = 32
 LATENT_DIMENSIONS = 64
 #: Words between the starts of compared windows.
 STRIDE = 4
+#: Words that a worker compares at a time, of several texts or of one long one.
+SEARCHED_WORDS = 50_000
 #: Benchmark items compared at a time; larger benchmarks take several passes.
 BLOCK_ITEMS = 20_000
 #: A window is compared only if benchmark words carry this share of its TF-IDF weight.
@@ -98,44 +100,75 @@ class LatentIndex:
     projection: np.ndarray
     scales: list[tuple[int, np.ndarray, np.ndarray]]  # (window in strides, items of that length, their latent vectors)
 
-    def search(self, text: bytes) -> list[tuple[object, float, float, float]]:
-        """(item_id, cosine, item share, answer share) for every benchmark item that the whole text holds."""
-        words = hashed_words(text)
-        if not len(words):
-            return []
-        starts = np.arange(0, len(words), STRIDE)
-        squares, rows = self.weights[words] ** 2, self.rows[words]
-        total = np.concatenate([[0], np.cumsum(np.add.reduceat(squares, starts))])
-        shared = np.concatenate([[0], np.cumsum(np.add.reduceat(squares * (rows < len(self.projection) - 1), starts))])
-        found: dict[int, tuple[object, float, float, float]] = {}
-        listed = None
+    def __post_init__(self):
+        """One more word, of no weight, fills texts up to whole strides."""
+        self.weights, self.rows = np.append(self.weights, 0), np.append(self.rows, len(self.projection) - 1)
+        self.squares = self.weights.astype(np.float64) ** 2
+        self.shared = np.where(self.rows < len(self.projection) - 1, self.squares, 0)
+
+    def search(self, texts: list[bytes]) -> list[list[tuple[object, float, float, float]]]:
+        """For each whole text (item_id, cosine, item share, answer share) of every benchmark item that it holds."""
+        found: list[dict[int, tuple[object, float, float, float]]] = [{} for _ in texts]
+        overlap = 2 * STRIDE * max(window for window, *_ in self.scales)
+        parts: list[tuple[int, np.ndarray]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            words = hashed_words(text)
+            for at in range(0, len(words), SEARCHED_WORDS):
+                part = words[at : at + SEARCHED_WORDS + overlap]
+                parts.append((i, part))
+                size += len(part)
+                if size >= SEARCHED_WORDS:
+                    self._search(parts, found)
+                    parts, size = [], 0
+        if parts:
+            self._search(parts, found)
+        return [[hits[number] for number in sorted(hits)] for hits in found]
+
+    def _search(self, parts: list[tuple[int, np.ndarray]], found: list[dict]) -> None:
+        """Compare every window of the texts' ``parts`` with the items of its length; add to ``found`` by text."""
+        strides = np.array([-(-len(words) // STRIDE) for _, words in parts])
+        first = np.cumsum(strides) - strides
+        filled = np.full((int(strides.sum()), STRIDE), len(self.weights) - 1)
+        for start, (_, words) in zip(first.tolist(), parts, strict=True):
+            filled.reshape(-1)[start * STRIDE : start * STRIDE + len(words)] = words
+        total = np.concatenate([[0], np.cumsum(self.squares[filled].sum(axis=1))])
+        shared = np.concatenate([[0], np.cumsum(self.shared[filled].sum(axis=1))])
+        owner = np.repeat(np.arange(len(parts)), strides)
+        starts, last = np.arange(len(filled)), (first + strides)[owner]
+        opening = starts == first[owner]
+
+        windows, edges = [], np.zeros(len(filled) + 1, np.int64)
         for window, numbers, vectors in self.scales:
-            window = min(window, len(starts))
-            weight = total[window:] - total[:-window]
-            at = np.flatnonzero(shared[window:] - shared[:-window] >= MIN_SHARED_WEIGHT * np.maximum(weight, 1e-9))
-            for part in np.array_split(at, -(-len(at) // 4096)) if len(at) else ():
-                # Words of each window: their latent vectors are summed stride by stride.
-                strides, inverse = np.unique(part[:, None] + np.arange(window), return_inverse=True)
-                own = strides[:, None] * STRIDE + np.arange(STRIDE)
-                own = np.where(own < len(words), rows[np.minimum(own, len(words) - 1)], len(self.projection) - 1)
-                sums = self.projection[own].sum(axis=1)
-                latent = sums[inverse.reshape(-1, window)].sum(axis=1)
-                cosine = latent @ vectors.T / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
+            ends = np.minimum(starts + window, last)  # a text shorter than the window is compared as a whole
+            own = shared[ends] - shared[:-1]
+            at = np.flatnonzero((own >= MIN_SHARED_WEIGHT * (total[ends] - total[:-1])) & (own > 0) & (opening | (starts + window <= last)))
+            edges += np.bincount(at, minlength=len(edges)) - np.bincount(ends[at], minlength=len(edges))
+            windows.append((at, ends[at], numbers, vectors))
+        used = np.cumsum(edges[:-1]) > 0
+        place = np.concatenate([[0], np.cumsum(used)])
+        latent = np.concatenate([np.zeros((1, self.projection.shape[1]), np.float32), np.cumsum(
+            self.projection[self.rows[filled[used]]].sum(axis=1), axis=0)])
+        for at, ends, numbers, vectors in windows:
+            reached: dict[tuple[int, int], int] = {}
+            for low in range(0, len(at), 8192):
+                begin, end = at[low : low + 8192], ends[low : low + 8192]
+                sums = latent[place[end]] - latent[place[begin]]
+                cosine = sums @ vectors.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
                 near, which = np.nonzero(cosine >= MIN_COSINE)
-                listed = listed or words.tolist()
-                reached: dict[int, int] = {}
                 for i, k in zip(near.tolist(), which.tolist(), strict=True):
-                    number, start = int(numbers[k]), int(part[i]) * STRIDE
-                    if number in found or start < reached.get(number, 0):
+                    part, number = int(owner[begin[i]]), int(numbers[k])
+                    text, words = parts[part]
+                    start = int(begin[i] - first[part]) * STRIDE
+                    if number in found[text] or start < reached.get((part, number), 0):
                         continue
                     # One comparison covers the windows that start up to half an item later.
                     item = self.items[number]
                     slack = len(item.words) // 2 + STRIDE
-                    reached[number] = start + slack
-                    match = item.matches(listed[max(0, start - STRIDE) : start + window * STRIDE + slack])
-                    if match:
-                        found[number] = (item.item_id, float(cosine[i, k]), *match)
-        return [found[number] for number in sorted(found)]
+                    reached[part, number] = start + slack
+                    stop = int(end[i] - first[part]) * STRIDE + slack
+                    if match := item.matches(words[max(0, start - STRIDE) : stop].tolist()):
+                        found[text][number] = (item.item_id, float(cosine[i, k]), *match)
 
 
 def _passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,16 +181,15 @@ def _passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse passage frequency of every hashed word over all texts."""
+    """Inverse frequency of every hashed word over the passages of all texts; a word seldom repeats within one passage."""
     size = 1 << WORD_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, passages = np.zeros(size, np.int64), 0
         for batch in batches:
-            words, numbers = _passages(utf8(batch.column(0)))
-            if len(words):
-                seen += np.bincount(np.unique(numbers << WORD_BITS | words) & (size - 1), minlength=size)
-                passages += int(numbers[-1]) + 1
+            docs = [hashed_words(t) for t in utf8(batch.column(0))]
+            seen += np.bincount(np.concatenate([*docs, np.empty(0, np.int64)]), minlength=size)
+            passages += sum(-(-len(words) // PASSAGE_WORDS) for words in docs)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(seen[used], passages))], names=["word", "n"])
 
@@ -166,7 +198,7 @@ def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     passages = int(n[words < 0].sum())
     frequency = np.zeros(size)
     frequency[words[words >= 0]] = n[words >= 0]
-    return np.log((passages + 2) / (frequency + 1)).astype(np.float32)
+    return np.log((passages + 2) / (np.minimum(frequency, passages) + 1)).astype(np.float32)
 
 
 def latent_space(docs: DataFrame, items: list[Item], weights: np.ndarray, text: str = "text", dimensions: int = LATENT_DIMENSIONS
@@ -264,7 +296,7 @@ def _search(index, match: str):
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = ("item_id", "cosine", "item_share", "answer_share")
         for batch in batches:
-            rows = [[dict(zip(names, hit, strict=True)) for hit in index.value.search(t)] for t in utf8(batch)]
+            rows = [[dict(zip(names, hit, strict=True)) for hit in hits] for hits in index.value.search(utf8(batch))]
             yield pa.array(rows, pa.list_(pa.struct([
                 ("item_id", pa.int64() if "item_id:bigint" in match else pa.int32() if "item_id:int" in match else pa.string()),
                 *((name, pa.float64()) for name in names[1:])])))
