@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = dt.datetime(1970, 1, 1)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
 # Characters counted as white space when trimming text.
 WHITE_SPACE = " \t\r\n"
 
@@ -20,6 +20,12 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc(value: str | dt.datetime) -> dt.datetime:
+    """An instant from a time or its ISO text. Without a zone it is UTC, whatever the machine's own zone."""
+    time = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return time if time.tzinfo else time.replace(tzinfo=dt.UTC)
+
+
 def or_epoch(c: str | Column) -> Column:
     """The time, or 1970-01-01 00:00:00 UTC when it is NULL."""
     return F.coalesce(col(c), F.lit(EPOCH).cast("timestamp"))
@@ -72,8 +78,22 @@ def trim_space(c: str | Column) -> Column:
     return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
+def json_value(body: str | Column) -> Column:
+    """The text as one JSON value (variant); NULL when it is NULL, empty, not JSON, or has anything after the value.
+
+    The parser stops after the first value, so the text is read as the first of two array elements.
+    """
+    last = "end of value"
+    pair = F.try_parse_json(F.concat(F.lit("["), col(body), F.lit(f', "{last}"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == last) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def is_json_object(value: Column) -> Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
 def json_key_or(body: str | Column, key: str, default: str) -> Column:
     """Top-level ``key`` of a JSON object as text, else ``default`` (non-JSON, non-object, absent)."""
-    b = col(body)
-    value = F.try_variant_get(F.try_parse_json(b), f"$.{key}", "string")
-    return F.when(F.ltrim(b).startswith("{") & value.isNotNull(), value).otherwise(F.lit(default))
+    parsed = json_value(body)
+    return F.coalesce(F.when(is_json_object(parsed), F.try_variant_get(parsed, f"$.{key}", "string")), F.lit(default))

@@ -10,12 +10,12 @@ ordering, and per-group tops from a limit applied before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import utc
 from fleetlake.operators.ordering import previous_values, running_sums
 from fleetlake.sources.tables import read_table
 
@@ -151,13 +151,14 @@ def duplicate_keys(readings: DataFrame, requests: DataFrame, spans: DataFrame, e
         ("sensor_readings", readings.select(F.col("reading_id").alias("key_value"))),
         ("request_log", requests.select(F.col("request_id").cast("string").alias("key_value"))),
         ("spans", spans.select(F.col("span_id").alias("key_value"))),
-        ("user_events", events.select(_event_key(events).alias("key_value"))),
     ]
+    counted = [(name, df.groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences"))) for name, df in keyed]
+    # Grouped by the columns themselves: as text, NULL and '' would look alike.
+    same = events.groupBy("user_id", "created_at", "type", "payload").agg(F.count(F.lit(1)).alias("occurrences"))
+    counted.append(("user_events", same.select(_event_key(same).alias("key_value"), "occurrences")))
     return _union_all([
-        df.groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(name).alias("table_name"), "key_value", "occurrences")
-        for name, df in keyed
+        df.where(F.col("occurrences") > 1).select(F.lit(name).alias("table_name"), "key_value", "occurrences")
+        for name, df in counted
     ])
 
 
@@ -167,13 +168,13 @@ FROM sensor_readings GROUP BY reading_id HAVING count(*) > 1
 UNION ALL SELECT 'request_log', CAST(request_id AS VARCHAR), count(*) FROM request_log GROUP BY request_id HAVING count(*) > 1
 UNION ALL SELECT 'spans', span_id, count(*) FROM spans GROUP BY span_id HAVING count(*) > 1
 UNION ALL
-SELECT 'user_events', k, count(*) FROM (
-  SELECT concat_ws('|', coalesce(CAST(user_id AS VARCHAR), ''),
+SELECT 'user_events', any_value(k), count(*) FROM (
+  SELECT *, concat_ws('|', coalesce(CAST(user_id AS VARCHAR), ''),
                    coalesce(strftime(created_at, '%Y-%m-%d %H:%M:%S.%f'), ''), coalesce(type, ''),
                    coalesce(payload.ref, ''), coalesce(CAST(payload.val AS VARCHAR), ''),
                    coalesce(CAST(payload.ok AS VARCHAR), ''),
                    CASE WHEN payload IS NULL THEN 'null' ELSE '' END) AS k
-  FROM user_events) GROUP BY k HAVING count(*) > 1
+  FROM user_events) GROUP BY user_id, created_at, type, payload HAVING count(*) > 1
 """
 
 
@@ -347,9 +348,9 @@ SELECT sensor_type, CAST(position AS INTEGER) AS position, reading_id, sensor_id
 
 def time_range(readings: DataFrame, start, stop=None) -> DataFrame:
     """Readings with ``start <= reading_time`` (and ``< stop`` when given); a pushed filter."""
-    cond = F.col("reading_time") >= F.lit(_ts(start))
+    cond = F.col("reading_time") >= F.lit(utc(start))
     if stop is not None:
-        cond = cond & (F.col("reading_time") < F.lit(_ts(stop)))
+        cond = cond & (F.col("reading_time") < F.lit(utc(stop)))
     return readings.where(cond)
 
 
@@ -381,10 +382,6 @@ SELECT 'spike', device_id, reading_time, sensor_id FROM sensor_readings WHERE re
 """
 
 
-def _ts(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
-
-
 # -------------------------------------------------------------------------- jobs
 
 

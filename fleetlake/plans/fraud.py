@@ -385,7 +385,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", parti
     )
     tot = part.agg(F.sum("w").alias("w"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return tot.select(
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("w") / (F.col("n_pos") * F.col("n_neg")))
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg")))
         .alias("auc"),
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import is_json_object, json_value
 from fleetlake.operators.ordering import forward_fill, previous_values, running_sums
 from fleetlake.sources.tables import read_table
 
@@ -33,14 +34,13 @@ def request_outcome(status: Column, body: Column) -> Column:
     INVALID_JSON; JSON that is not an object -> ERROR; object with key ``instance`` ->
     its value as text; otherwise 'unknown'.
     """
-    parsed = F.try_parse_json(body)
-    is_object = F.ltrim(body).startswith("{")
+    parsed = json_value(body)
     instance = F.try_variant_get(parsed, "$.instance", "string")
     return (
         F.when(status.isNull(), F.lit("ERROR"))
         .when(status >= 400, F.concat(F.lit("HTTP"), status.cast("string")))
-        .when(body.isNull() | (body == "") | parsed.isNull(), F.lit("INVALID_JSON"))
-        .when(~is_object, F.lit("ERROR"))
+        .when(parsed.isNull(), F.lit("INVALID_JSON"))
+        .when(~is_json_object(parsed), F.lit("ERROR"))
         .when(instance.isNotNull(), instance)
         .otherwise(F.lit("unknown"))
     )

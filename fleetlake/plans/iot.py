@@ -22,8 +22,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import utc
 from fleetlake.operators.ordering import previous_values
-from fleetlake.session import checkpointed, new_work_dir
+from fleetlake.session import new_work_dir
 from fleetlake.sources.tables import read_table
 
 # Default cutoff of the time-bounded queries: a midday instant, so rows after it exist.
@@ -32,12 +33,6 @@ DEFAULT_AS_OF = "2024-03-25 12:00:00"
 DEFAULT_MERGE_CUTOFF = "2024-03-01 00:00:00"
 
 
-def _ts(value: str | dt.datetime) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value
-    return dt.datetime.fromisoformat(str(value))
-
-
 def _micros(c: str | Column) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
@@ -108,7 +103,7 @@ def daily_device_avg(
     Parquet scan as a pushed filter; readings are reduced per sensor and day before the
     joins.
     """
-    start = dt.datetime.combine((_ts(as_of) - dt.timedelta(days=days)).date(), dt.time())
+    start = dt.datetime.combine((utc(as_of) - dt.timedelta(days=days)).date(), dt.time(), dt.UTC)
     part = _sensor_day_partials(readings.where(F.col("reading_time") >= F.lit(start)))
     return (
         part.join(sensors.select("sensor_id", "device_id"), "sensor_id")
@@ -163,7 +158,7 @@ def daily_device_avg_from_rollup(
     days: int = 7,
 ) -> DataFrame:
     """The daily per-device average answered from rollup partials, not raw readings."""
-    first_day = (_ts(as_of) - dt.timedelta(days=days)).date()
+    first_day = (utc(as_of) - dt.timedelta(days=days)).date()
     return (
         rollup.where(F.col("day") >= F.lit(first_day))
         .groupBy("device_id", "day")
@@ -212,7 +207,7 @@ def daily_device_avg_rolling(
     days: int = 7,
 ) -> DataFrame:
     """As :func:`daily_device_avg`, but from the instant ``as_of - days``; day as text."""
-    start = _ts(as_of) - dt.timedelta(days=days)
+    start = utc(as_of) - dt.timedelta(days=days)
     part = _sensor_day_partials(readings.where(F.col("reading_time") >= F.lit(start)))
     return (
         part.join(sensors.select("sensor_id", "device_id"), "sensor_id")
@@ -249,7 +244,7 @@ def device_window_mean(
     Windows are aligned to the Unix epoch, labelled by their end clipped to ``as_of``;
     windows without a non-NULL value are omitted.
     """
-    end = _ts(as_of)
+    end = utc(as_of)
     start = end - dt.timedelta(days=days)
     win = (
         readings.where((F.col("reading_time") >= F.lit(start)) & (F.col("reading_time") < F.lit(end)))
@@ -283,46 +278,30 @@ WHERE w.mean_value IS NOT NULL
 # ------------------------------------------------------------------------ extremes
 
 
-def _located_values(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Non-NULL readings with the sensor's device and type."""
-    return (
-        readings.where(F.col("reading_value").isNotNull())
-        .select("reading_id", "sensor_id", "reading_time", "reading_value")
-        .join(_sensor_dim(sensors), "sensor_id")
-    )
+def _extremes(readings: DataFrame, sensors: DataFrame, devices: DataFrame, both: bool) -> DataFrame:
+    """Readings equal to their device's maximum or minimum.
 
+    Each sensor's extremes come first, so only one row a sensor is joined to its device. The readings are then
+    met on sensor and value by the few rows that hold a device's extreme.
+    """
+    values = readings.where(F.col("reading_value").isNotNull()).select("sensor_id", "reading_time", "reading_value")
+    per_sensor = values.groupBy("sensor_id").agg(F.max("reading_value").alias("hi"), F.min("reading_value").alias("lo"))
+    placed = per_sensor.join(_sensor_dim(sensors), "sensor_id")
+    bounds = placed.groupBy("device_id").agg(F.max("hi").alias("top"), F.min("lo").alias("bottom"))
+    ends = placed.join(bounds, "device_id").join(
+        devices.select("device_id", F.col("name").alias("device_name")), "device_id")
+    lowest = F.col("lo") == F.col("bottom")
+    if not both:
+        lowest &= F.col("bottom") != F.col("top")
 
-# Largest (device, extreme value) table that is broadcast instead of shuffled: two rows
-# per device, so this holds fleets of up to half a million devices.
-EXTREMES_BROADCAST_ROWS = 1_000_000
+    def end(value: str, kind: str) -> Column:
+        return F.struct(F.col(value).alias("reading_value"), F.lit(kind).alias("extreme_type"))
 
-
-def _extremes(readings: DataFrame, sensors: DataFrame, devices: DataFrame, both: bool) -> DataFrame:
-    located = _located_values(readings, sensors)
-    # One map-side combined pass gives each device's max and min. The result (one row per
-    # device) is written once, so its size is known before the second pass is planned.
-    bounds = checkpointed(
-        located.groupBy("device_id").agg(F.max("reading_value").alias("hi"), F.min("reading_value").alias("lo"))
-    )
-    small = bounds.count() * 2 <= EXTREMES_BROADCAST_ROWS
-    hi = bounds.select("device_id", F.col("hi").alias("reading_value"), F.lit("MAX").alias("extreme_type"))
-    lo = bounds
-    if not both:
-        lo = lo.where(F.col("lo") != F.col("hi"))
-    lo = lo.select("device_id", F.col("lo").alias("reading_value"), F.lit("MIN").alias("extreme_type"))
-    targets = hi.unionByName(lo)
-    # Broadcast, the second pass is a filter inside the scan's stage with no shuffle.
-    # Otherwise joining on (device, value) spreads a busy device over many keys. Either
-    # way only rows equal to an extreme survive, and names are attached to those only.
-    targets = F.broadcast(targets) if small else targets
-    return (
-        located.join(targets, ["device_id", "reading_value"])
-        .join(devices.select("device_id", F.col("name").alias("device_name")), "device_id")
-        .select(
-            "device_id", "device_name", "sensor_id", "sensor_type",
-            "reading_value", "reading_time", "extreme_type",
-        )
-    )
+    found = F.filter(F.array(
+        F.when(F.col("hi") == F.col("top"), end("top", "MAX")), F.when(lowest, end("bottom", "MIN"))), lambda e: e.isNotNull())
+    targets = ends.select("sensor_id", "device_id", "device_name", "sensor_type", F.explode(found).alias("e")).select("*", "e.*").drop("e")
+    return values.join(targets, ["sensor_id", "reading_value"]).select(
+        "device_id", "device_name", "sensor_id", "sensor_type", "reading_value", "reading_time", "extreme_type")
 
 
 def device_extremes_ranked(readings: DataFrame, sensors: DataFrame, devices: DataFrame) -> DataFrame:
@@ -380,18 +359,17 @@ def device_extremes_single(
     """
     r = readings
     if as_of is not None and days is not None:
-        end = _ts(as_of)
+        end = utc(as_of)
         r = r.where(F.col("reading_time").between(F.lit(end - dt.timedelta(days=days)), F.lit(end)))
-    located = (
-        r.where(F.col("reading_value").isNotNull())
-        .select("reading_id", "sensor_id", "reading_time", "reading_value")
-        .join(_sensor_dim(sensors), "sensor_id")
-    )
-    payload = [F.col(c) for c in ("reading_time", "sensor_id", "reading_id", "reading_value", "sensor_type")]
-    picks = located.groupBy("device_id").agg(
-        F.min(F.struct((-F.col("reading_value")).alias("k"), *payload)).alias("hi"),
-        F.min(F.struct(F.col("reading_value").alias("k"), *payload)).alias("lo"),
-    )
+    order = ["k", "reading_time", "sensor_id", "reading_id", "reading_value"]
+    keys = {"hi": -F.col("reading_value"), "lo": F.col("reading_value")}
+    # One row a sensor is joined to its device, not every reading.
+    per_sensor = r.where(F.col("reading_value").isNotNull()).groupBy("sensor_id").agg(*[
+        F.min(F.struct(key.alias("k"), "reading_time", "reading_id", "reading_value")).alias(end) for end, key in keys.items()])
+    placed = per_sensor.join(_sensor_dim(sensors), "sensor_id")
+    picks = placed.groupBy("device_id").agg(*[
+        F.min(F.struct(*[F.col("sensor_id") if c == "sensor_id" else F.col(f"{end}.{c}").alias(c) for c in order], "sensor_type")).alias(end)
+        for end in keys])
     both = picks.select(
         "device_id",
         F.explode(
@@ -457,7 +435,7 @@ GROUP BY s.device_id, r.sensor_id
 def _in_lookback(readings: DataFrame, as_of, days) -> DataFrame:
     if as_of is None or days is None:
         return readings
-    end = _ts(as_of)
+    end = utc(as_of)
     return readings.where(F.col("reading_time").between(F.lit(end - dt.timedelta(days=days)), F.lit(end)))
 
 
@@ -637,7 +615,7 @@ def rollup_merge_job(
     later part the new batch, merged into a new rollup snapshot."""
     readings = read_table(spark, root, "sensor_readings")
     base = out or new_work_dir(spark, "rollup_merge")
-    cut = F.lit(_ts(cutoff))
+    cut = F.lit(utc(cutoff))
     daily_rollup(readings.where(F.col("ingested_at") < cut)).write.parquet(f"{base}/rollup_v1")
     stored = spark.read.parquet(f"{base}/rollup_v1")
     merged = rollup_merge(stored, readings.where(F.col("ingested_at") >= cut))

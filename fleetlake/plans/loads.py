@@ -12,9 +12,10 @@ import datetime as dt
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import utc
 from fleetlake.operators.ordering import positions
 from fleetlake.schemas import REQUIRED, SENSOR_READINGS, USER_EVENTS
 from fleetlake.session import new_work_dir
@@ -25,10 +26,6 @@ FLEET_TABLES = ("devices", "sensors", "sensor_readings", "alerts")
 DEFAULT_AS_OF = "2024-03-25 12:00:00"
 
 
-def _ts(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
-
-
 def month_of(c: str) -> F.Column:
     """year * 100 + month of a UTC timestamp, as an int (e.g. 202401)."""
     return (F.year(c) * 100 + F.month(c)).cast("int")
@@ -80,7 +77,7 @@ def iot_load(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 def segment_ingest(events: DataFrame, target: str) -> DataFrame:
     """User events as day segments: minute-truncated time (epoch for NULL), flat dimensions."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp")
+    epoch = F.timestamp_micros(F.lit(0))
     event_time = F.date_trunc("minute", F.coalesce(F.col("created_at"), epoch))
     rows = events.select(
         event_time.alias("event_time"), "user_id", "type",
@@ -106,11 +103,11 @@ def event_document_load(spark: SparkSession, root: str, target: str) -> DataFram
     ``target/_load_report`` as JSON lines.
     """
     events = spark.read.schema(USER_EVENTS).parquet(f"{root.rstrip('/')}/user_events.parquet")
-    start = time.perf_counter()
-    events.write.mode("append").parquet(f"{target}/documents")
+    start, written = time.perf_counter(), Observation()
+    events.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(f"{target}/documents")
     seconds = time.perf_counter() - start
     docs = spark.read.schema(USER_EVENTS).parquet(f"{target}/documents")
-    total = docs.count()
+    total = written.get["rows"]
     report = {"inserted": total, "seconds": round(seconds, 3), "rows_per_second": round(total / max(seconds, 1e-9), 1)}
     spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("append").text(f"{target}/_load_report")
     return docs
@@ -190,6 +187,10 @@ def shard_of(c: str, n: int) -> F.Column:
     return F.pmod(F.conv(F.substring(F.md5(F.col(c)), 1, 8), 16, 10).cast("long"), F.lit(n)).cast("int")
 
 
+#: Tasks that write one shard.
+SHARD_TASKS = 8
+
+
 def sensor_shard_load(readings: DataFrame, target: str, shards: int = 32, partitions: int | None = None) -> DataFrame:
     """Readings as serially numbered sensor data, written distributed by sensor shard.
 
@@ -204,7 +205,10 @@ def sensor_shard_load(readings: DataFrame, target: str, shards: int = 32, partit
     rows = numbered.select(
         F.col("id").cast("long").alias("id"), "sensor_id", "timestamp", "value", shard_of("sensor_id", shards).alias("shard")
     )
-    rows.repartition(shards, "shard").write.mode("errorifexists").partitionBy("shard").parquet(target)
+    # Several tasks write each shard, so none holds a whole one.
+    part = F.pmod(F.xxhash64("id"), F.lit(SHARD_TASKS)).alias("_part")
+    rows = rows.select("*", part).repartition(shards * SHARD_TASKS, "shard", "_part").drop("_part")
+    rows.write.mode("errorifexists").partitionBy("shard").parquet(target)
     back = readings.sparkSession.read.parquet(target)
     per = back.groupBy("shard").agg(F.count(F.lit(1)).alias("row_count"))
     total = back.count()
@@ -222,17 +226,21 @@ FROM sensor_readings GROUP BY 1
 
 
 def _write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write a new complete version, then point ``_current`` at it (old one stays readable)."""
+    """Write a new complete version, then add its name to ``_versions``.
+
+    Names order by time and earlier ones stay, so a reader finds a complete snapshot at any moment.
+    """
     version = f"{table_dir}/v-{time.strftime('%Y%m%d%H%M%S')}-{int(time.time_ns() % 1_000_000_000):09d}"
     df.write.mode("errorifexists").parquet(version)
-    df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table_dir}/_current"
+    df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
+        f"{table_dir}/_versions"
     )
     return version
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> str:
-    return spark.read.text(f"{table_dir}/_current").first()[0]
+    """Folder of the newest complete version."""
+    return spark.read.text(f"{table_dir}/_versions").agg(F.max("value")).first()[0]
 
 
 def reading_upsert(readings: DataFrame, target: str) -> DataFrame:
@@ -267,7 +275,7 @@ def retention_expire(
     Kept rows of each table are written as a new snapshot; counts come from one
     aggregate per table.
     """
-    end = _ts(as_of)
+    end = utc(as_of)
     out = []
     for name, df, col, days in (
         ("sensor_readings", readings, "reading_time", keep_readings_days),
@@ -380,7 +388,7 @@ def find_documents_job(spark: SparkSession, root: str, event_type: str = "purcha
 
 
 def sql_query_job(spark: SparkSession, root: str) -> DataFrame:
-    return sql_query(spark, root, DEFAULT_SQL, {"start": dt.datetime(2024, 3, 1)})
+    return sql_query(spark, root, DEFAULT_SQL, {"start": utc("2024-03-01")})
 
 
 def generate_iot_tables_job(spark: SparkSession, root: str, copies: int = 4, seed: int = 7) -> DataFrame:

@@ -16,14 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import utc
 from fleetlake.operators.ordering import running_sums
 from fleetlake.sources.tables import read_table
 
 
-def _ts(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
-
-
 def unique_spans(spans: DataFrame) -> DataFrame:
     """One row per span id (stored copies are identical, so any copy will do)."""
     return spans.dropDuplicates(["span_id"])
@@ -194,7 +191,7 @@ def requests_per_service(
                 F.col("value").alias("first_value"), F.col("value").alias("last_value"),
                 F.col("value").alias("percent_change"),
             ).limit(0)
-    end = _ts(as_of)
+    end = utc(as_of)
     start = end - dt.timedelta(seconds=lookback_seconds)
     inrange = selected.where(F.col("sample_time").between(F.lit(start), F.lit(end)))
     per = inrange.groupBy(F.coalesce("service", F.lit("")).alias("service"), "instance").agg(

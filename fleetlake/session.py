@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; every date and window in the library is UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON text may repeat a key; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write snapshots and checkpoints under.
 
-    It is the cluster's ``spark.checkpoint.dir``. Where that is unset (a bare local
-    session), a folder under the SQL warehouse is used and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint`` and the snapshots agree.
+    It is the cluster's ``spark.checkpoint.dir``. Where that is unset in a local
+    session, a folder under the SQL warehouse is used and registered as the
+    checkpoint folder, so ``DataFrame.checkpoint`` and the snapshots agree. On a
+    cluster the setting is required, as machines do not share their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -28,6 +32,8 @@ def work_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -73,8 +73,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def escape_tag(c: Column) -> Column:
-    """Backslash-escape comma, space and equals sign in a tag key or value."""
-    return F.regexp_replace(c, r"([, =])", r"\\$1")
+    """Backslash-escape comma, space, equals sign and backslash in a tag key or value."""
+    return F.regexp_replace(c, r"([, =\\])", r"\\$1")
 
 
 def unescape(c: Column) -> Column:
@@ -84,21 +84,19 @@ def unescape(c: Column) -> Column:
 def to_points(
     df: DataFrame, measurement: str, tags: list[str], field: str, time: str, field_name: str | None = None
 ) -> DataFrame:
-    """One line-protocol line per row with a non-NULL ``field``: measurement,tags name=v ns."""
-    tag_text = [F.concat(F.lit(f",{t}="), escape_tag(F.col(t))) for t in tags]
+    """One line-protocol line per row with a non-NULL ``field``: measurement,tags name=v ns. NULL tags are left out."""
+    tag_text = [F.coalesce(F.concat(F.lit(f",{t}="), escape_tag(F.col(t))), F.lit("")) for t in tags]
     ns = (F.unix_micros(F.col(time)) * F.lit(1000)).cast("string")
     line = F.concat(
         F.lit(measurement), *tag_text, F.lit(f" {field_name or field}="), F.col(field).cast("string"), F.lit(" "), ns
     )
     present = F.col(field).isNotNull() & F.col(time).isNotNull()
-    for t in tags:
-        present = present & F.col(t).isNotNull()
     return df.where(present).select(line.alias("line"))
 
 
-_SPACE = r"(?<!\\) "
-_COMMA = r"(?<!\\),"
-_EQ = r"(?<!\\)="
+# A sign separates unless a backslash escapes it, so the backslashes before it come in pairs.
+_PAIRS = r"(?<=(?<!\\)(?:\\\\){0,100})"
+_SPACE, _COMMA, _EQ = (_PAIRS + sign for sign in " ,=")
 
 
 def kv(pair: Column) -> Column:
@@ -121,7 +119,7 @@ def parse_points(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataF
     parsed = lines.select(
         F.col(line).alias("line"),
         unescape(head[0]).alias("measurement"),
-        F.slice(head, 2, 1 << 20).alias("tag_parts"),
+        F.slice(head, F.lit(2), F.size(head)).alias("tag_parts"),
         F.when(F.size(parts) >= 2, fields).alias("field_parts"),
         F.size(parts).alias("n_parts"),
         raw_time.alias("raw_time"),
