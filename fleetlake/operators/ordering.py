@@ -2,11 +2,10 @@
 
 A window partitioned by a key sends every row of that key to one task, so a key
 holding a third of the rows makes one task do a third of the work. The helpers here
-instead cut ``by + order`` into ranges (a hot key spans several ranges), compute the
-value inside each (range, key) with an ordinary window, and repair the first rows of
-each range from a small per-range summary: a carry of earlier sums, or the last row of
-the previous range holding the same key. The summary has at most one row per (range,
-key) and is joined back on those columns.
+instead cut ``by + order`` into ranges (a hot key spans several ranges) and run an
+ordinary window inside each (range, key). What earlier ranges hold of the same key
+enters as one extra row in front: the sum so far, or the last values. These rows come
+from a summary with at most one row per (range, key).
 
 All order columns are ascending. Ties in ``order`` are broken arbitrarily, so callers
 include a unique column (or accept any order among exact copies).
@@ -19,79 +18,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import stored
+
 PART = "_range_part"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def cut_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows with the number of their range of ``by + order``, written once to the shared work folder.
 
+    Spark samples a bounded number of keys to balance the ranges. The numbers are stored with
+    the rows, so all readers and all retries agree on them. The operators below cut their
+    input themselves, unless it has been cut before: steps in the same order can share one cut.
+    """
+    if PART in df.columns:
+        return df
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(df.repartitionByRange(n, *by, *order).withColumn(PART, F.spark_partition_id()), "ranges")
 
-def _bounds(df: DataFrame, keys: Sequence[str], n: int) -> list:
-    """Up to ``n - 1`` ascending split points of ``struct(keys)`` from a bounded sample.
 
-    The sample is the ``64 * n`` rows with the smallest seeded random tag, a uniform
-    sample without replacement taken in one pass (each task keeps its own smallest
-    ``64 * n`` and only those are merged), so what reaches the driver grows with the
-    number of ranges, never with the data.
-    """
-    if n <= 1:
-        return []
-    tagged = df.select(*keys, F.rand(17).alias("_tag"))
-    picked = tagged.orderBy("_tag").limit(64 * n).select(*keys)
-    sample = [tuple(r) for r in picked.orderBy(*keys).collect()]
-    if not sample:
-        return []
-    step = len(sample) / n
-    picks = [sample[min(len(sample) - 1, int(step * i))] for i in range(1, n)]
-    out: list = []
-    for p in picks:
-        if not out or p != out[-1]:
-            out.append(p)
-    return out
-
-
-def _bucket(key: Column, bounds: list, types: list) -> Column:
-    """Number of split points strictly below ``key``, by binary search over literals."""
-
-    def lit(point) -> Column:
-        return F.struct(*[F.lit(v).cast(t) for v, t in zip(point, types)])
-
-    def count_below(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > lit(bounds[mid]), count_below(mid + 1, hi)).otherwise(count_below(lo, mid))
-
-    return count_below(0, len(bounds))
-
-
-def _ranged(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
-    """Tag each row with its range of ``struct(keys)``.
-
-    The range is a pure function of the row (split points are literals taken once from
-    a sample), so every branch of a plan, and every retry of a lost task, agrees on it.
-    Windows and summaries then group by (range, key), which Spark hash-partitions.
-    """
-    n = _partitions(df, partitions)
-    keys = list(keys)
-    types = [df.schema[k].dataType for k in keys]
-    bounds = _bounds(df, keys, n)
-    return df.withColumn(PART, _bucket(F.struct(*[F.col(k) for k in keys]), bounds, types))
-
-
-def _join_back(big: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join a per-(partition, key) summary back, treating NULL keys as equal."""
-    renamed = small
-    for i, b in enumerate(by):
-        renamed = renamed.withColumnRenamed(b, f"_k{i}")
-    renamed = renamed.withColumnRenamed(PART, "_kp")
-    cond = [big[PART] == renamed["_kp"]] + [
-        big[b].eqNullSafe(renamed[f"_k{i}"]) for i, b in enumerate(by)
-    ]
-    joined = big.join(renamed, on=cond, how="left")
-    return joined.drop("_kp", *[f"_k{i}" for i in range(len(by))])
+def _after_carry(rows: DataFrame, carry: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``rows`` and the ``carry`` rows that go before them; ``_v_<col>`` holds the values of both."""
+    own = rows.select("*", F.lit(True).alias("_own"), *[F.col(c).alias(f"_v_{c}") for c in cols])
+    return own.unionByName(carry.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+
+
+def _add(df: DataFrame, merged: DataFrame, new: Sequence[Column]) -> DataFrame:
+    """The input's own columns and rows with the ``new`` window columns."""
+    return merged.select(*df.columns, "_own", *new).where("_own").drop("_own")
+
+
+def _earlier(by: Sequence[str]):
+    return Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _within(by: Sequence[str], order: Sequence[str]):
+    return Window.partitionBy(PART, *by).orderBy("_own", *order)
 
 
 def running_sums(
@@ -103,24 +64,11 @@ def running_sums(
     suffix: str = "_cum",
 ) -> DataFrame:
     """Add ``<col><suffix>``: the inclusive running sum of each col within ``by``, in ``order``."""
-    by, order, cols = list(by), list(order), list(cols)
-    r = _ranged(df, by + order, partitions)
-    w = (
-        Window.partitionBy(PART, *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = r.select("*", *[F.sum(c).over(w).alias(f"_l_{c}") for c in cols])
-    totals = r.groupBy(PART, *by).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    wb = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        PART, *by, *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_c_{c}") for c in cols]
-    )
-    out = _join_back(local, carry, by)
-    return out.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.col(f"_l_{c}") + F.coalesce(F.col(f"_c_{c}"), F.lit(0))).alias(f"{c}{suffix}") for c in cols],
-    )
+    ranged = cut_ranges(df, by, order, partitions)
+    totals = ranged.groupBy(PART, *by).agg(*[F.sum(c).alias(f"_v_{c}") for c in cols])
+    carry = totals.select(PART, *by, *[F.sum(f"_v_{c}").over(_earlier(by)).alias(f"_v_{c}") for c in cols])
+    upto = _within(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _add(df, _after_carry(ranged, carry, cols), [F.sum(f"_v_{c}").over(upto).alias(f"{c}{suffix}") for c in cols])
 
 
 def previous_values(
@@ -132,26 +80,13 @@ def previous_values(
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``<prefix><col>``: the col of the previous row within ``by`` in ``order`` (NULL on the first)."""
-    by, order, cols = list(by), list(order), list(cols)
-    r = _ranged(df, by + order, partitions)
-    w = Window.partitionBy(PART, *by).orderBy(*order)
-    local = r.select(
-        "*",
-        (F.row_number().over(w) == 1).alias("_first"),
-        *[F.lag(c).over(w).alias(f"_l_{c}") for c in cols],
-    )
-    key = F.struct(*order)
-    last = r.groupBy(PART, *by).agg(*[F.max_by(c, key).alias(f"_t_{c}") for c in cols])
-    wb = Window.partitionBy(*by).orderBy(PART)
-    carry = last.select(PART, *by, *[F.lag(f"_t_{c}").over(wb).alias(f"_c_{c}") for c in cols])
-    out = _join_back(local, carry, by)
-    return out.select(
-        *[F.col(c) for c in df.columns],
-        *[
-            F.when(F.col("_first"), F.col(f"_c_{c}")).otherwise(F.col(f"_l_{c}")).alias(f"{prefix}{c}")
-            for c in cols
-        ],
-    )
+    ranged = cut_ranges(df, by, order, partitions)
+    values = F.struct(*[F.col(c).alias(f"_v_{c}") for c in cols])
+    last = ranged.groupBy(PART, *by).agg(F.max_by(values, F.struct(*order)).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*by).orderBy(PART))
+    carry = last.select(PART, *by, before.alias("_last")).where("_last is not null").select(PART, *by, "_last.*")
+    return _add(df, _after_carry(ranged, carry, cols),
+                [F.lag(f"_v_{c}").over(_within(by, order)).alias(f"{prefix}{c}") for c in cols])
 
 
 def forward_fill(
@@ -162,30 +97,17 @@ def forward_fill(
     partitions: int | None = None,
     prefix: str = "last_",
 ) -> DataFrame:
-    """Add ``<prefix><col>``: the latest non-NULL col at or before each row within ``by``.
-
-    The carry into a range partition is the last non-NULL value of the earlier ranges of
-    the same key, found on the per-(partition, key) summary.
-    """
-    by, order, cols = list(by), list(order), list(cols)
-    r = _ranged(df, by + order, partitions)
-    w = (
-        Window.partitionBy(PART, *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = r.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_l_{c}") for c in cols])
-    key = F.struct(*order)
-    last = r.groupBy(PART, *by).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_t_{c}") for c in cols]
+    """Add ``<prefix><col>``: the latest non-NULL col at or before each row within ``by``."""
+    ranged = cut_ranges(df, by, order, partitions)
+    last = ranged.groupBy(PART, *by).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_v_{c}") for c in cols]
     )
-    wb = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(PART, *by, *[F.last(f"_t_{c}", ignorenulls=True).over(wb).alias(f"_c_{c}") for c in cols])
-    out = _join_back(local, carry, by)
-    return out.select(
-        *[F.col(c) for c in df.columns],
-        *[F.coalesce(F.col(f"_l_{c}"), F.col(f"_c_{c}")).alias(f"{prefix}{c}") for c in cols],
+    carry = last.select(
+        PART, *by, *[F.last(f"_v_{c}", ignorenulls=True).over(_earlier(by)).alias(f"_v_{c}") for c in cols]
     )
+    upto = _within(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _add(df, _after_carry(ranged, carry, cols),
+                [F.last(f"_v_{c}", ignorenulls=True).over(upto).alias(f"{prefix}{c}") for c in cols])
 
 
 def positions(

@@ -1,9 +1,8 @@
 """Card-fraud data work: feature matrix, card velocity, splits, samples and metrics.
 
 Transactions carry a power-law card distribution (one card can make a large share of
-them), so every per-card, order-dependent feature is computed with range-tagged
-running sums, previous values and as-of lookups rather than windows partitioned by
-card. Fitted lookups (category frequencies, card counts, medians, kept columns) are
+them), so no order-dependent feature uses a window over a whole card: windows cover
+ranges of cards and time, or one card and day. Fitted lookups (category frequencies, card counts, medians, kept columns) are
 small tables keyed by value; they are written as tables so batch and stream scoring
 rebuild features exactly as training did.
 """
@@ -14,11 +13,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.operators.ordering import forward_fill, positions, previous_values, running_sums, seeded_hash
+from fleetlake.operators.ordering import positions, previous_values, running_sums, seeded_hash
 from fleetlake.operators.quantiles import approx_medians, exact_medians, present
 from fleetlake.session import checkpointed, new_work_dir
 from fleetlake.sources.tables import read_table
@@ -33,6 +32,8 @@ RISKY_DOMAINS = ("protonmail.com", "mail.ru", "yandex.ru", "tutanota.com")
 BASE_FEATURES = ("card2", "card3", "card5", "addr1", "addr2", "dist1", "dist2")
 # Derived features, in feature order.
 DERIVED_FEATURES = ("TransactionAmt", "TransactionHour", "ProductCD_freq", "TxCount_24h", "RiskyEmail", "TimeSinceLastTx")
+# Reach of the velocity windows, in seconds.
+HOUR, DAY = 3600, 86400
 # Fill for a feature that is still missing when the model sees it.
 MODEL_MISSING = -1.0
 
@@ -219,59 +220,55 @@ def fraud_feature_matrix(
 # ------------------------------------------------------------------------ velocity
 
 
-def card_velocity(tx: DataFrame, partitions: int | None = None) -> DataFrame:
+def card_velocity(tx: DataFrame) -> DataFrame:
     """Per transaction: the card's count in the last hour and mean amount in the last day
     (strictly earlier seconds only), and seconds since its previous transaction.
 
-    Written as running sums plus as-of lookups, all range-tagged on (card, time): the
-    totals strictly before ``t`` come from the per-(card, second) running totals at
-    ``t`` less that second's own rows; the totals up to ``t - 3601`` and ``t - 86401``
-    are the running totals carried forward to those instants. A card with a third of
-    all transactions is therefore spread over many tasks, and no pair of transactions
-    is ever formed.
+    Transactions are first summed per card and second. Each second then adds its totals one
+    second later and takes them back when it leaves the hour and the day, so a running sum
+    is the total of the window. The sums run within one card and day, to which the seconds
+    of the day before are copied: at most 172,800 seconds, however busy the card is. No pair
+    of transactions is formed, and sums reach back two days at most, so rounding stays small.
     """
-    base = tx.select("TransactionID", "card1", "TransactionDT", "TransactionAmt")
-    per_sec = base.groupBy("card1", "TransactionDT").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("TransactionAmt").alias("amt")
+    seconds = tx.groupBy("card1", F.col("TransactionDT").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("TransactionAmt").alias("paid"), F.sum("TransactionAmt").alias("amt")
     )
-    cum = running_sums(per_sec, ["card1"], ["TransactionDT"], ["n", "amt"], partitions)
-    at = cum.select(
-        "card1", "TransactionDT",
-        (F.col("n_cum") - F.col("n")).alias("n_before"),
-        (F.col("amt_cum") - F.col("amt")).alias("amt_before"),
-    )
-    totals = cum.select(
-        "card1", F.col("TransactionDT").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("q"),
-        F.struct(F.col("n_cum").alias("n"), F.col("amt_cum").alias("amt")).alias("tot"),
-    )
-    asks = per_sec.select(
-        "card1", "TransactionDT",
-        F.explode(F.array(F.lit(3601).cast("long"), F.lit(86401).cast("long"))).alias("back"),
-    ).select(
-        "card1", (F.col("TransactionDT") - F.col("back")).alias("t"), F.lit(1).alias("kind"),
-        F.col("TransactionDT").alias("q"), F.lit(None).cast("struct<n:bigint,amt:double>").alias("tot"),
-        "back",
-    )
-    filled = forward_fill(
-        totals.withColumn("back", F.lit(None).cast("long")).unionByName(asks),
-        ["card1"], ["t", "kind", "q"], ["tot"], partitions,
-    ).where(F.col("kind") == 1)
-    upto = filled.groupBy("card1", F.col("q").alias("TransactionDT")).agg(
-        F.max(F.when(F.col("back") == 3601, F.col("last_tot.n"))).alias("n_1h_floor"),
-        F.max(F.when(F.col("back") == 86401, F.col("last_tot.n"))).alias("n_24h_floor"),
-        F.max(F.when(F.col("back") == 86401, F.col("last_tot.amt"))).alias("amt_24h_floor"),
-    )
-    stats = at.join(upto, ["card1", "TransactionDT"], "left").select(
-        "card1", "TransactionDT",
-        (F.col("n_before") - F.coalesce("n_1h_floor", F.lit(0))).cast("long").alias("tx_count_1h"),
-        (F.col("n_before") - F.coalesce("n_24h_floor", F.lit(0))).alias("n_24h"),
-        (F.col("amt_before") - F.coalesce("amt_24h_floor", F.lit(0.0))).alias("amt_24h"),
+    day = F.floor(F.col("t") / DAY)
+
+    def change(after: int, hour: int, last_day: int, seen: Column) -> Column:
+        """What a second changes in the totals ``after`` seconds later: adds (1), takes back (-1) or neither (0)."""
+        return F.struct(
+            (F.col("t") + after).alias("at"), (F.col("n") * hour).alias("n_1h"), (F.col("paid") * last_day).alias("n_24h"),
+            (F.coalesce("amt", F.lit(0.0)) * last_day).alias("amt_24h"), seen.alias("seen"),
+            F.lit(None).cast("long").alias("asked"),
+        )
+
+    unseen = F.lit(None).cast("long")
+    ask = change(0, 0, 0, unseen).withField("asked", F.col("t"))
+    changes = [change(1, 1, 1, F.col("t")), change(HOUR + 1, -1, 0, unseen), change(DAY + 1, 0, -1, unseen)]
+    copies = F.array(F.struct(day.alias("day"), F.array(ask, *changes).alias("changes")),
+                     F.struct((day + 1).alias("day"), F.array(*changes).alias("changes")))
+    events = seconds.select("card1", F.explode(copies).alias("c")).select("card1", "c.day", F.explode("c.changes").alias("e"))
+    events = events.select("card1", "day", "e.*")
+    # A card's last second before each of its active days, for gaps of more than a day.
+    days = seconds.groupBy("card1", day.alias("day")).agg(F.max("t").alias("seen"))
+    following = F.lead("day").over(Window.partitionBy("card1").orderBy("day"))
+    idle = days.select("card1", following.alias("day"), F.col("seen").alias("at"), "seen").where("day is not null")
+
+    upto = Window.partitionBy("card1", "day").orderBy(F.col("at"), F.col("asked").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    gaps = previous_values(base, ["card1"], ["TransactionDT", "TransactionID"], ["TransactionDT"], partitions)
-    return gaps.join(stats, ["card1", "TransactionDT"]).select(
-        "TransactionID", "card1", "tx_count_1h",
+    stats = events.unionByName(idle, allowMissingColumns=True).select(
+        "card1", F.col("asked").alias("TransactionDT"), *[F.sum(c).over(upto).alias(c) for c in ("n_1h", "n_24h", "amt_24h")],
+        F.max("seen").over(upto).alias("seen"),
+    ).where(F.col("TransactionDT").isNotNull())
+
+    same_second = Window.partitionBy("card1", "TransactionDT").orderBy("TransactionID")
+    rows = tx.select("TransactionID", "card1", "TransactionDT", F.row_number().over(same_second).alias("nth"))
+    return rows.join(stats, ["card1", "TransactionDT"]).select(
+        "TransactionID", "card1", F.coalesce("n_1h", F.lit(0)).cast("long").alias("tx_count_1h"),
         F.when(F.col("n_24h") > 0, F.col("amt_24h") / F.col("n_24h")).alias("mean_amt_24h"),
-        (F.col("TransactionDT") - F.col("prev_TransactionDT")).alias("seconds_since_last"),
+        F.when(F.col("nth") > 1, 0).otherwise(F.col("TransactionDT") - F.col("seen")).cast("long").alias("seconds_since_last"),
     )
 
 
@@ -292,8 +289,6 @@ FROM card_transactions t
 
 def class_distribution(tx: DataFrame) -> DataFrame:
     """Rows and percent of all rows per fraud class; the total is a window over two rows."""
-    from pyspark.sql import Window
-
     counts = tx.groupBy("isFraud").agg(F.count(F.lit(1)).alias("row_count"))
     return counts.select(
         "isFraud", "row_count", (F.lit(100.0) * F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))

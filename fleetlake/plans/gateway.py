@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import is_json_object, json_value
-from fleetlake.operators.ordering import forward_fill, previous_values, running_sums
+from fleetlake.operators.ordering import cut_ranges, forward_fill, previous_values, running_sums
+from fleetlake.session import stored
 from fleetlake.sources.tables import read_table
 
 
@@ -189,16 +190,16 @@ def health_intervals(probes: DataFrame, partitions: int | None = None) -> DataFr
 
     Gaps and islands: a run starts where the state differs from the previous probe's;
     a running count of starts numbers the runs; a run ends where the next one starts.
-    All three steps are range-partitioned, so one backend spreads over many tasks.
+    Both ordered steps share one cut into ranges, so one backend spreads over many tasks.
     """
     p = probes.select("backend", "ts", "probe_id", _probe_state().alias("state"))
     order = ["ts", "probe_id"]
-    prev = previous_values(p, ["backend"], order, ["state"], partitions)
+    prev = previous_values(cut_ranges(p, ["backend"], order, partitions), ["backend"], order, ["state"])
     starts = prev.withColumn(
         "run_start",
         F.when(F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state")), 1).otherwise(0).cast("long"),
     )
-    numbered = running_sums(starts, ["backend"], order, ["run_start"], partitions, suffix="_no")
+    numbered = running_sums(stored(starts, "probe-runs"), ["backend"], order, ["run_start"], suffix="_no")
     runs = numbered.groupBy("backend", F.col("run_start_no").alias("run")).agg(
         F.first("state").alias("state"),
         F.min("ts").alias("start_time"),

@@ -52,3 +52,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and written as Parquet in the shared work folder.
+
+    Later steps read only the columns they need, a lost executor costs a reread and not a
+    recomputation, and row or range numbers stay the same for every reader.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

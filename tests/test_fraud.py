@@ -45,7 +45,7 @@ def test_velocity_example(spark):
             (4, 0, 3600, 40.0, "W", 5)]
     tx = spark.createDataFrame(rows, "TransactionID long, isFraud int, TransactionDT long, TransactionAmt double, "
                                      "ProductCD string, card1 long")
-    got = {r["TransactionID"]: r for r in fr.card_velocity(tx, partitions=3).collect()}
+    got = {r["TransactionID"]: r for r in fr.card_velocity(tx).collect()}
     assert [got[i]["tx_count_1h"] for i in (1, 2, 3, 4)] == [0, 1, 0, 1]
     assert [got[i]["seconds_since_last"] for i in (1, 2, 4, 3)] == [None, 3600, 0, 196400]
     assert got[2]["mean_amt_24h"] == 10.0 and got[3]["mean_amt_24h"] is None
