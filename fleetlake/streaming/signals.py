@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import COUNTER_SAMPLES, REQUEST_LOG, SPANS
-from fleetlake.streaming.files import BatchLimit, file_stream, write_batch_part
+from fleetlake.streaming.files import BatchLimit, file_stream, replace_partitions, run_until_caught_up, write_batch_part
 
 # Each signal's landing schema.
 SIGNAL_SCHEMAS = {"traces": SPANS, "metrics": COUNTER_SAMPLES, "logs": REQUEST_LOG}
@@ -17,55 +17,33 @@ DEFAULT_ROUTES = {"traces": ("trace_store", "debug_store"), "metrics": ("metric_
 
 
 def stream_counters(
-    spark: SparkSession, landing: str, updates: str, checkpoint: str, every: int = 60,
-    lateness: str | None = None, limit: BatchLimit | None = None,
+    spark: SparkSession, landing: str, table: str, checkpoint: str, every: int = 60, limit: BatchLimit | None = None,
 ) -> DataFrame:
     """Requests and errors per service and epoch-aligned window of ``every`` seconds.
 
-    Spans are deduplicated on ``span_id`` in stream state, then counted per (service,
-    window) in a second state store; each micro-batch emits the windows it changed,
-    written as that batch's partition of ``updates`` (a replay rewrites it). The served
-    table keeps, per window, the row of the latest batch. With ``lateness`` unset no
-    span is ever dropped and the result equals the batch count; setting it (for example
-    ``"2 hours"``) bounds the state by evicting windows older than the watermark, and
-    spans arriving later than that are then left out.
+    Each micro-batch adds its distinct spans to ``<table>/spans``, laid out by day, and then counts the days it touched anew
+    into ``<table>/counts``. A span delivered again, however much later, falls on the same day and counts once. No span is
+    too late, a replayed batch changes nothing, and the stream keeps no state that could grow.
     """
     spans = file_stream(spark, landing, SPANS, limit=limit or BatchLimit(files=1))
-    if lateness:
-        spans = spans.withWatermark("start_time", lateness)
-        spans = spans.dropDuplicatesWithinWatermark(["span_id"])
-    else:
-        spans = spans.dropDuplicates(["span_id"])
-    counts = spans.groupBy("service", F.window("start_time", f"{int(every)} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.sum(F.col("is_error").cast("long")).alias("error_count"),
-    ).select(
-        "service", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "request_count", F.coalesce("error_count", F.lit(0)).cast("long").alias("error_count"),
+    window = F.window("start_time", f"{int(every)} seconds")
+    spans = spans.select("span_id", "service", "is_error", window.alias("w")).withColumn("day", F.to_date("w.start"))
+
+    def count_days(batch: DataFrame, batch_id: int) -> None:
+        write_batch_part(batch.dropDuplicates(["span_id"]), batch_id, f"{table}/spans", "day")
+        stored = spark.read.parquet(f"{table}/spans")
+        # A batch touches few days; their list selects the folders to read.
+        days = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        counts = stored.where(F.col("day").isin(days)).dropDuplicates(["span_id"]).groupBy("day", "service", "w").agg(
+            F.count(F.lit(1)).alias("request_count"), F.count_if("is_error").alias("error_count")
+        )
+        replace_partitions(counts, f"{table}/counts", "day")
+
+    run_until_caught_up(spans.writeStream.foreachBatch(count_days), checkpoint)
+    return spark.read.parquet(f"{table}/counts").select(
+        "service", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "request_count", "error_count"
     )
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        write_batch_part(batch, batch_id, updates)
-
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(write_updates)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return latest_window_counts(spark, updates)
-
-
-def latest_window_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """Per (service, window), the counts written by the latest batch that changed it.
-
-    ``max_by`` combines on the map side, so each task sends one row per window it holds.
-    """
-    rows = spark.read.parquet(updates)
-    latest = rows.groupBy("service", "window_start").agg(
-        F.max_by(F.struct("window_end", "request_count", "error_count"), "batch_id").alias("v")
-    )
-    return latest.select("service", "window_start", "v.window_end", "v.request_count", "v.error_count")
-
 
 def route_signals(
     spark: SparkSession, landings: Mapping[str, str], sinks: str, checkpoints: str,

@@ -14,7 +14,8 @@ from pyspark.errors import StreamingQueryException
 from fleetlake.plans.iot import daily_rollup
 from fleetlake.schemas import SENSOR_READINGS, SPANS
 from fleetlake.streaming import readings, signals
-from fleetlake.streaming.cards import velocity_rows
+from fleetlake.streaming.cards import velocity_rows, with_card_velocity
+from fleetlake.streaming.files import BatchLimit, file_stream, run_until_caught_up
 
 
 def t(s: str) -> dt.datetime:
@@ -111,6 +112,34 @@ def test_counters_count_each_span_once_and_keep_late_spans(spark):
     }
 
 
+def test_idle_cards_keep_only_their_last_time(spark):
+    base = tempfile.mkdtemp(prefix="cards-")
+    schema = "TransactionID long, card1 long, TransactionDT long, TransactionAmt double"
+    # Card 1 pays once; card 2 goes on for days; card 1 then returns.
+    for rows in ([(1, 1, 100, 5.0)], [(2, 2, 200, 1.0)], [(3, 2, 300_000, 1.0)], [(4, 2, 300_001, 1.0)], [(5, 2, 300_002, 1.0)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        stream = file_stream(spark, f"{base}/landing", spark.createDataFrame([], schema).schema, limit=BatchLimit(files=1))
+        out = with_card_velocity(stream, ["TransactionID", "card1"], lateness="1 hour")
+        run_until_caught_up(out.writeStream.format("parquet"), f"{base}/ck", f"{base}/out")
+    state = spark.read.format("statestore").load(f"{base}/ck").select("key.*", "value.*").toPandas().astype(str)
+    idle = state[state.iloc[:, 0] == "1"].to_string()
+    assert "100" in idle and "5.0" not in idle, state.to_string()
+    assert spark.read.parquet(f"{base}/out").count() == 5
+
+
+def test_malformed_csv_fails_the_load(spark, tmp_path):
+    # made up for the test: the value of the second reading is no number
+    (tmp_path / "landing").mkdir()
+    lines = ["r1,s1,d1,2024-03-01T10:00:00Z,1.5,2024-03-01T10:00:05Z", "r2,s1,d1,2024-03-01T10:00:00Z,warm,2024-03-01T10:00:05Z"]
+    (tmp_path / "landing" / "a.csv").write_text(lines[0] + "\n")
+    args = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/ck")
+    assert readings.stream_reading_load(spark, *args, fmt="csv").count() == 1
+    (tmp_path / "landing" / "b.csv").write_text("\n".join(lines) + "\n")
+    with pytest.raises(StreamingQueryException):
+        readings.stream_reading_load(spark, *args, fmt="csv")
+    assert spark.read.parquet(args[1]).count() == 1
+
+
 def test_route_signals_fans_out_every_row_once(spark):
     base = tempfile.mkdtemp(prefix="route-")
     rows = [span("a", "api", "2024-01-01 00:00:10", True)] * 2 + [span("b", "db", "2024-01-01 00:00:20", False)]
