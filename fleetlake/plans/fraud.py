@@ -365,22 +365,23 @@ def amount_score(tx: DataFrame) -> DataFrame:
     return tx.select(F.col("isFraud").alias("label"), (F.col("TransactionAmt") / F.lit(top)).alias("score"))
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", partitions: int | None = None) -> DataFrame:
-    """Exact AUC (ties count half), from per-score class counts and a running negative count.
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", partitions: int | None = None,
+            by: Sequence[str] = ()) -> DataFrame:
+    """Exact AUC (ties count half) per ``by`` group, from per-score class counts and a running negative count.
 
     Only one row per distinct score is ordered, through a range-tagged running sum.
     """
-    per = scored.groupBy(F.col(score).alias("s")).agg(
+    per = scored.groupBy(*by, F.col(score).alias("s")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"),
         F.count(F.when(F.col(label) == 0, 1)).alias("neg"),
     )
-    cum = running_sums(per, [], ["s"], ["neg"], partitions)
+    cum = running_sums(per, by, ["s"], ["neg"], partitions)
     part = cum.select(
-        "pos", "neg", (F.col("pos") * ((F.col("neg_cum") - F.col("neg")) + F.col("neg") / 2.0)).alias("w")
+        *by, "pos", "neg", (F.col("pos") * ((F.col("neg_cum") - F.col("neg")) + F.col("neg") / 2.0)).alias("w")
     )
-    tot = part.agg(F.sum("w").alias("w"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    tot = part.groupBy(*by).agg(F.sum("w").alias("w"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return tot.select(
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg")))
+        *by, F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg")))
         .alias("auc"),
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
