@@ -12,7 +12,7 @@ import datetime as dt
 import json
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import utc
@@ -222,6 +222,33 @@ FROM sensor_readings GROUP BY 1
 """
 
 
+def shard_distribution(sharded: DataFrame, shards: int = 32) -> DataFrame:
+    """Rows, distinct sensors and size against the largest shard, for every shard of a stored table; empty ones included."""
+    per = sharded.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("sensor_id").alias("sensor_count")
+    )
+    every = sharded.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+    largest = F.max("row_count").over(Window.partitionBy())  # one row per shard
+    return every.join(per, "shard", "left").fillna(0, ["row_count", "sensor_count"]).select(
+        "shard", "row_count", "sensor_count", (F.col("row_count") / F.nullif(largest, F.lit(0))).alias("share_of_largest")
+    )
+
+
+def shard_distribution_job(spark: SparkSession, root: str, shards: int = 32) -> DataFrame:
+    """Load the readings into shards and report on the stored table."""
+    target = new_work_dir(spark, "shard_distribution")
+    sensor_shard_load(read_table(spark, root, "sensor_readings"), target, shards)
+    return shard_distribution(spark.read.parquet(target), shards)
+
+
+SHARD_DISTRIBUTION_SQL = """
+WITH r AS (SELECT CAST(('0x' || substr(md5(sensor_id), 1, 8)) AS UBIGINT) % 32 AS shard, sensor_id FROM sensor_readings),
+p AS (SELECT CAST(i AS INTEGER) AS shard, count(sensor_id) AS row_count, count(DISTINCT sensor_id) AS sensor_count
+      FROM range(32) t(i) LEFT JOIN r ON r.shard = i GROUP BY 1)
+SELECT *, row_count / nullif(max(row_count) OVER (), 0) AS share_of_largest FROM p
+"""
+
+
 # ----------------------------------------------------------------------- snapshots
 
 

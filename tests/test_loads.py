@@ -112,3 +112,7 @@ def test_event_documents_equal_input(spark, odd):
     docs = ld.event_document_load(spark, odd, _fresh())
     src = spark.read.parquet(f"{odd}/user_events.parquet")
     assert _bag(docs) == _bag(src)
+
+
+def test_shard_distribution_matches_sql(spark, sf):
+    assert_same(ld.shard_distribution_job(spark, sf), duck(sf), ld.SHARD_DISTRIBUTION_SQL)
