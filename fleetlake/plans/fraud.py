@@ -158,17 +158,19 @@ def time_since_last(frame: DataFrame, by: Sequence[str] = (), partitions: int |
 
 
 def apply_features(
-    frame: DataFrame, lookups: Lookups, fills: DataFrame | None = None, keep: Sequence[str] = ()
+    frame: DataFrame, lookups: Lookups, fills: DataFrame | None = None, keep: Sequence[str] = (),
+    raw: Sequence[str] = BASE_FEATURES,
 ) -> DataFrame:
     """Feature rows for ``frame`` (already carrying TimeSinceLastTx) from fitted lookups.
 
-    ``keep`` are further columns of ``frame`` carried through unchanged.
+    ``raw`` are the numeric columns that become features once cleaned; ``keep`` are further columns of ``frame`` carried
+    through unchanged.
     """
     fills = fills if fills is not None else lookups.fills
     cleaned = frame.select(
         "TransactionID", *[c for c in ("subset",) if c in frame.columns], "isFraud", "TransactionDT",
         "TransactionAmt", "ProductCD", "card1", "TimeSinceLastTx", *keep,
-        *clean(frame, fills, [*BASE_FEATURES, "P_emaildomain"]),
+        *clean(frame, fills, [*[c for c in raw if c != "card1"], "P_emaildomain"]),
     )
     joined = cleaned.join(lookups.product_freq, "ProductCD", "left").join(lookups.card_counts, "card1", "left")
     return joined.select(
@@ -178,7 +180,7 @@ def apply_features(
         F.col("TxCount_24h").cast("long").alias("TxCount_24h"),
         risky_email(F.col("P_emaildomain")).alias("RiskyEmail"),
         F.col("TimeSinceLastTx").cast("long").alias("TimeSinceLastTx"),
-        *BASE_FEATURES, *keep,
+        *raw, *keep,
     )
 
 
@@ -217,6 +219,61 @@ def fraud_feature_matrix(
     return out.drop(*dropped)
 
 
+#: Columns whose values' shares among past transactions are features; a NULL domain counts as a value of its own.
+SHARE_COLUMNS = ("ProductCD", "P_emaildomain", "R_emaildomain")
+DEFAULT_SPLIT_DT = 12614400
+
+
+def _known(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit("missing")).alias(c)
+
+
+def fit_rarity(train: DataFrame, path: str) -> None:
+    """Save the mean amount of every card and the share of every value of ``SHARE_COLUMNS`` as tables."""
+    train.groupBy("card1").agg(F.avg("TransactionAmt").alias("mean_amt")).write.parquet(f"{path}/card_means")
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _known(c).alias("value")) for c in SHARE_COLUMNS]))
+    counts = train.select(values.alias("v")).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    in_column = F.sum("n").over(Window.partitionBy("column"))  # one row per distinct value
+    counts.select("column", "value", (F.col("n") / in_column).alias("share")).write.parquet(f"{path}/value_shares")
+
+
+def rarity_features(tx: DataFrame, lookup_dir: str, split_dt: int = DEFAULT_SPLIT_DT) -> DataFrame:
+    """Per transaction: its amount against its card's usual one, and how common its product and e-mail domains are.
+
+    What is usual comes from transactions before ``split_dt`` alone and is saved under ``lookup_dir``. Cards and values not
+    seen there give NULL.
+    """
+    past = F.col("TransactionDT") < split_dt
+    fit_rarity(tx.where(past), lookup_dir)
+    means = tx.sparkSession.read.parquet(f"{lookup_dir}/card_means")
+    shares = tx.sparkSession.read.parquet(f"{lookup_dir}/value_shares")
+    rows = tx.select(
+        "TransactionID", F.when(past, "train").otherwise("test").alias("subset"), "card1", "TransactionAmt", *map(_known, SHARE_COLUMNS)
+    ).join(means, "card1", "left")
+    for c in SHARE_COLUMNS:
+        share = shares.where(F.col("column") == c).select(F.col("value").alias(c), F.col("share").alias(f"{c}_freq"))
+        rows = rows.join(share, c, "left")
+    usual = F.when(F.col("mean_amt") == 0, 1.0).otherwise(F.col("mean_amt"))
+    return rows.select(
+        "TransactionID", "subset", (F.col("TransactionAmt") / usual).alias("AmtPerCard"), *[f"{c}_freq" for c in SHARE_COLUMNS]
+    )
+
+
+RARITY_FEATURES_SQL = """
+WITH t AS (SELECT * REPLACE (coalesce(P_emaildomain, 'missing') AS P_emaildomain, coalesce(R_emaildomain, 'missing') AS R_emaildomain)
+           FROM card_transactions),
+p AS (SELECT * FROM t WHERE TransactionDT < 12614400), n AS (SELECT count(*) AS n FROM p),
+m AS (SELECT card1, avg(TransactionAmt) AS mean FROM p GROUP BY 1),
+a AS (SELECT ProductCD AS v, count(*) AS c FROM p GROUP BY 1), b AS (SELECT P_emaildomain AS v, count(*) AS c FROM p GROUP BY 1),
+d AS (SELECT R_emaildomain AS v, count(*) AS c FROM p GROUP BY 1)
+SELECT TransactionID, CASE WHEN TransactionDT < 12614400 THEN 'train' ELSE 'test' END AS subset,
+       TransactionAmt / CASE WHEN mean = 0 THEN 1 ELSE mean END AS AmtPerCard,
+       a.c / n AS ProductCD_freq, b.c / n AS P_emaildomain_freq, d.c / n AS R_emaildomain_freq
+FROM t CROSS JOIN n LEFT JOIN m USING (card1) LEFT JOIN a ON a.v = ProductCD LEFT JOIN b ON b.v = P_emaildomain
+LEFT JOIN d ON d.v = R_emaildomain
+"""
+
+
 # ------------------------------------------------------------------------ velocity
 
 
@@ -474,6 +531,10 @@ def fraud_feature_matrix_job(spark: SparkSession, root: str, split_dt: int | Non
     return fraud_feature_matrix(_tx(spark, root), read_table(spark, root, "card_identity"), split_dt, lookup_dir)
 
 
+def rarity_features_job(spark: SparkSession, root: str, split_dt: int = DEFAULT_SPLIT_DT) -> DataFrame:
+    return rarity_features(_tx(spark, root), new_work_dir(spark, "rarity_lookups"), split_dt)
+
+
 def card_velocity_job(spark: SparkSession, root: str) -> DataFrame:
     return card_velocity(_tx(spark, root))
 

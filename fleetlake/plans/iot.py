@@ -142,9 +142,12 @@ GROUP BY device_id, CAST(reading_time AS DATE)
 
 def rollup_merge(rollup: DataFrame, new_readings: DataFrame) -> DataFrame:
     """Fold new (or late) readings into an existing rollup without rescanning history."""
-    merged = rollup.select("device_id", "day", "reading_count", "value_sum").unionByName(
-        daily_rollup(new_readings)
-    )
+    return add_rollups(rollup, daily_rollup(new_readings))
+
+
+def add_rollups(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One rollup of the readings of both."""
+    merged = first.select("device_id", "day", "reading_count", "value_sum").unionByName(second)
     return merged.groupBy("device_id", "day").agg(
         F.sum("reading_count").cast("long").alias("reading_count"),
         F.sum("value_sum").alias("value_sum"),

@@ -153,6 +153,45 @@ def points_export(readings: DataFrame, target: str) -> DataFrame:
     return readings.sparkSession.read.text(target).select(F.col("value").alias("line"))
 
 
+#: Tags, text fields and time of the fleet's metadata points, per table. Fields in the last set are left out when empty.
+METADATA_POINTS = {
+    "devices": (["device_id"], ["location", "name", "status"], None, {"location"}),
+    "sensors": (["device_id", "sensor_id"], ["type"], None, set()),
+    "alerts": (["device_id"], ["alert_type", "description"], "alert_time", set()),
+}
+
+
+def metadata_points_export(tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write devices, sensors and alerts as line-protocol text, one folder per measurement; return the lines.
+
+    A text field may hold line breaks, so the lines returned are those written, not text read back line by line.
+    """
+    every = None
+    for name, (tags, fields, time_column, omit_empty) in METADATA_POINTS.items():
+        points = formats.to_text_points(tables[name], name, tags, fields, time_column, omit_empty)
+        points.write.mode("errorifexists").text(f"{target}/{name}")
+        points = points.select(F.lit(name).alias("measurement"), "line")
+        every = points if every is None else every.unionByName(points)
+    return every
+
+
+METADATA_POINTS_EXPORT_SQL = r"""
+WITH parts AS (
+  SELECT 'devices' AS measurement, nullif(device_id, '') AS device, NULL AS sensor, '' AS ns,
+         [('location', nullif(location, '')), ('name', name), ('status', status)] AS fields FROM devices
+  UNION ALL SELECT 'sensors', nullif(device_id, ''), nullif(sensor_id, ''), '', [('type', type)] FROM sensors
+  UNION ALL SELECT 'alerts', nullif(device_id, ''), NULL, ' ' || epoch_ns(alert_time),
+         [('alert_type', alert_type), ('description', description)] FROM alerts
+), shown AS (
+  SELECT *, [f[1] || '="' || regexp_replace(f[2], '(["\\])', '\\\1', 'g') || '"' FOR f IN fields IF f[2] IS NOT NULL] AS texts FROM parts
+)
+SELECT measurement, measurement || coalesce(',device_id=' || regexp_replace(device, '([, =\\])', '\\\1', 'g'), '')
+       || coalesce(',sensor_id=' || regexp_replace(sensor, '([, =\\])', '\\\1', 'g'), '')
+       || ' ' || array_to_string(texts, ',') || ns AS line
+FROM shown WHERE len(texts) > 0
+"""
+
+
 # ------------------------------------------------------------------------- layouts
 
 
@@ -270,17 +309,18 @@ def current_snapshot(spark: SparkSession, table_dir: str) -> str:
     return spark.read.text(f"{table_dir}/_versions").agg(F.max("value")).first()[0]
 
 
+def last_write() -> F.Column:
+    """Aggregate: the reading, as a struct, that arrived last; of several, the one with the greatest id."""
+    return F.max(F.struct("ingested_at", "reading_id", *[c for c in READING_COLUMNS if c not in ("ingested_at", "reading_id")]))
+
+
 def reading_upsert(readings: DataFrame, target: str) -> DataFrame:
     """One reading per (sensor, time): latest ingested_at wins, then greatest reading_id.
 
     A ``max`` over a struct led by the ordering picks the winner with map-side partial
     aggregation; the key has as many values as there are readings, so it never skews.
     """
-    cols = READING_COLUMNS
-    winner = F.max(F.struct("ingested_at", "reading_id", *[c for c in cols if c not in ("ingested_at", "reading_id")]))
-    kept = readings.groupBy("sensor_id", "reading_time").agg(winner.alias("w")).select(
-        *[F.col(f"w.{c}").alias(c) if c not in ("sensor_id", "reading_time") else F.col(c) for c in cols]
-    )
+    kept = readings.groupBy("sensor_id", "reading_time").agg(last_write().alias("w")).select("w.*").select(*READING_COLUMNS)
     version = _write_snapshot(kept, target)
     return readings.sparkSession.read.parquet(version)
 
@@ -391,6 +431,11 @@ def points_export_job(spark: SparkSession, root: str) -> DataFrame:
     return points_export(read_table(spark, root, "sensor_readings"), new_work_dir(spark, "points_export"))
 
 
+def metadata_points_export_job(spark: SparkSession, root: str) -> DataFrame:
+    tables = {name: read_table(spark, root, name) for name in METADATA_POINTS}
+    return metadata_points_export(tables, new_work_dir(spark, "metadata_points"))
+
+
 def time_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
     return time_partitioned_write(read_table(spark, root, "sensor_readings"), new_work_dir(spark, "readings_by_month"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import utc
@@ -246,9 +246,46 @@ FROM counter_samples GROUP BY service, instance, sample_time
 """
 
 
+def service_self_time(spans: DataFrame) -> DataFrame:
+    """Per service and operation: spans, errors, total time, and time not spent in the calls that the spans make.
+
+    Each span sends its duration to its parent, so one aggregation by span replaces a join of spans to their children.
+    """
+    calls = unique_spans(spans).select("trace_id", F.explode(F.array(
+        F.struct(F.col("span_id").alias("id"), F.struct("service", "operation", "is_error", "duration_us").alias("own"),
+                 F.lit(0).cast("long").alias("child_us")),
+        F.struct(F.col("parent_span_id").alias("id"), F.lit(None).alias("own"), F.col("duration_us").alias("child_us")),
+    )).alias("c")).select("trace_id", "c.*").where("id is not null")
+    per_span = calls.groupBy("trace_id", "id").agg(F.max("own").alias("own"), F.sum("child_us").alias("child_us"))
+    per_operation = per_span.where("own is not null").select(
+        "own.*", F.greatest(F.col("own.duration_us") - F.col("child_us"), F.lit(0)).alias("self_us")
+    ).groupBy("service", "operation").agg(
+        F.count(F.lit(1)).alias("span_count"), F.count_if("is_error").alias("error_count"),
+        F.sum("duration_us").alias("total_us"), F.sum("self_us").alias("self_us"),
+    )
+    everything = F.sum("self_us").over(Window.partitionBy())  # one row per operation
+    return per_operation.select("*", F.try_divide("self_us", everything).alias("self_share"))
+
+
+SERVICE_SELF_TIME_SQL = """
+WITH s AS (SELECT DISTINCT ON (span_id) * FROM spans),
+c AS (SELECT trace_id, parent_span_id, sum(duration_us) AS us FROM s GROUP BY ALL),
+t AS (SELECT s.*, greatest(s.duration_us - coalesce(c.us, 0), 0) AS own_us
+      FROM s LEFT JOIN c ON c.trace_id = s.trace_id AND c.parent_span_id = s.span_id)
+SELECT service, operation, count(*) AS span_count, count(*) FILTER (WHERE is_error) AS error_count,
+       CAST(sum(duration_us) AS BIGINT) AS total_us, CAST(sum(own_us) AS BIGINT) AS self_us,
+       sum(own_us) / nullif(sum(sum(own_us)) OVER (), 0) AS self_share
+FROM t GROUP BY service, operation
+"""
+
+
 # -------------------------------------------------------------------------- jobs
 
 
+def service_self_time_job(spark: SparkSession, root: str) -> DataFrame:
+    return service_self_time(read_table(spark, root, "spans"))
+
+
 def trace_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return trace_summary(read_table(spark, root, "spans"))
 

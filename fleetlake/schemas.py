@@ -136,6 +136,21 @@ STREAM_MESSAGES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SENSOR_DATA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("sensor_id", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+LANDED_READINGS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "devices": DEVICES,
     "sensors": SENSORS,
@@ -149,6 +164,8 @@ TABLES: dict[str, T.StructType] = {
     "spans": SPANS,
     "counter_samples": COUNTER_SAMPLES,
     "stream_messages": STREAM_MESSAGES,
+    "sensor_data": SENSOR_DATA,
+    "landed_readings": LANDED_READINGS,
 }
 
 # Required (NOT NULL) columns of the sensor-fleet tables, checked on load.

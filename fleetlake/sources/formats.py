@@ -7,6 +7,8 @@ codegen on the executors; nothing is parsed row by row in Python.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +96,27 @@ def to_points(
     return df.where(present).select(line.alias("line"))
 
 
+def to_text_points(
+    df: DataFrame, measurement: str, tags: list[str], fields: list[str], time: str | None = None,
+    omit_empty: Collection[str] = (),
+) -> DataFrame:
+    """One line-protocol line with quoted text fields per row that has any field: measurement,tags name="text",... ns.
+
+    NULL fields, NULL or empty tags, and empty fields named in ``omit_empty`` are left out. Without ``time``, or where it
+    is NULL, the line ends after the fields.
+    """
+    tag_text = [F.coalesce(F.when(F.col(t) != "", F.concat(F.lit(f",{t}="), escape_tag(F.col(t)))), F.lit("")) for t in tags]
+
+    def quoted(name: str) -> Column:
+        text = F.nullif(F.col(name), F.lit("")) if name in omit_empty else F.col(name)
+        return F.concat(F.lit(f'{name}="'), F.regexp_replace(text, r'(["\\])', r"\\$1"), F.lit('"'))
+
+    field_text = F.concat_ws(",", *[quoted(f) for f in fields])
+    ns = F.concat(F.lit(" "), (F.unix_micros(F.col(time)) * F.lit(1000)).cast("string")) if time else F.lit("")
+    line = F.concat(F.lit(measurement), *tag_text, F.lit(" "), field_text, F.coalesce(ns, F.lit("")))
+    return df.where(field_text != "").select(line.alias("line"))
+
+
 # A sign separates unless a backslash escapes it, so the backslashes before it come in pairs.
 _PAIRS = r"(?<=(?<!\\)(?:\\\\){0,100})"
 _SPACE, _COMMA, _EQ = (_PAIRS + sign for sign in " ,=")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.plans.iot import daily_rollup
-from fleetlake.schemas import SENSOR_READINGS
+from fleetlake.schemas import LANDED_READINGS, SENSOR_READINGS
 from fleetlake.streaming.files import BatchLimit, file_stream, require_present, run_until_caught_up, write_batch_part
 
 # Columns a stored reading must carry.
@@ -62,3 +62,44 @@ def merged_rollup(spark: SparkSession, partials: str) -> DataFrame:
         F.sum("reading_count").cast("long").alias("reading_count"),
         F.sum("value_sum").alias("value_sum"),
     )
+
+
+# A time with blank or T between day and hour, and up to six digits of a second; a plain decimal number.
+TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+NUMBER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def parse_reading_lines(lines: DataFrame) -> DataFrame:
+    """Comma-separated reading lines as typed columns, or with the first ``reason`` why a line is malformed."""
+    parts = F.split(F.coalesce("line", F.lit("")), ",")
+    reading_id, sensor_id, at, value = (F.get(parts, i) for i in range(4))
+    time = F.when(at.rlike(TIME_TEXT), F.concat(at, F.lit("Z")).try_cast("timestamp"))
+    number = F.when(value.rlike(NUMBER_TEXT), value.try_cast("double"))
+    reason = (
+        F.when(F.size(parts) != 4, "fields").when((reading_id == "") | (sensor_id == ""), "id").when(time.isNull(), "time")
+        .when((value != "") & (number.isNull() | (F.abs(number) == float("inf"))), "value")
+    )
+    fields = {"reading_id": reading_id, "sensor_id": sensor_id, "reading_time": time, "reading_value": number}
+    return lines.select("line_id", "file_name", "line", reason.alias("reason"), *[c.alias(n) for n, c in fields.items()])
+
+
+def stream_reading_quarantine(
+    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, limit: BatchLimit | None = None
+) -> DataFrame:
+    """Load landed reading lines; malformed ones go to ``quarantine`` with file and reason, and the rest of the batch still loads.
+
+    Each batch writes its own partition of both tables, and a replay rewrites it. Returns the rows of both.
+    """
+    stream = file_stream(spark, landing, LANDED_READINGS, limit=limit or DEFAULT_LIMIT)
+    columns = ["line_id", "file_name", "line", "reason"]
+
+    def divert(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_reading_lines(batch)
+        write_batch_part(parsed.where("reason is null").drop("reason"), batch_id, table)
+        write_batch_part(parsed.where("reason is not null").select(*columns), batch_id, quarantine)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(divert), checkpoint)
+    reading = "reading_id string, sensor_id string, reading_time timestamp, reading_value double"
+    good = spark.read.schema(f"line_id long, file_name string, line string, {reading}").parquet(table)
+    bad = spark.read.schema("line_id long, file_name string, line string, reason string").parquet(quarantine)
+    return bad.drop("batch_id").unionByName(good.drop("batch_id"), allowMissingColumns=True)

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "devices", "sensors", "sensor_readings", "alerts", "user_events", "card_transactions",
     "card_identity", "request_log", "health_probes", "spans", "counter_samples", "stream_messages",
+    "sensor_data", "landed_readings",
 ]
 
 
