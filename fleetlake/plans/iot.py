@@ -559,8 +559,11 @@ def daily_device_avg_all_time_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_device_avg_all_time(read_table(spark, root, "sensor_readings"), read_table(spark, root, "sensors"))
 
 
-def daily_device_avg_from_rollup_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    rollup = daily_rollup(read_table(spark, root, "sensor_readings"))
+def daily_device_avg_from_rollup_job(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7, rollup: DataFrame | None = None
+) -> DataFrame:
+    """Answer from a stored ``rollup`` (``stored_tables.read_rollup``), or from one built here where none is given."""
+    rollup = rollup if rollup is not None else daily_rollup(read_table(spark, root, "sensor_readings"))
     return daily_device_avg_from_rollup(rollup, read_table(spark, root, "devices"), as_of=as_of, days=days)
 
 

@@ -20,6 +20,7 @@ from fleetlake.session import new_work_dir, stored
 from fleetlake.sources.tables import read_table
 
 DEFAULT_CUTOFF = "2024-03-01 00:00:00"
+ROLLUP = "device_id string, day date, reading_count long, value_sum double"
 MANIFEST = "version long, month int, folder string"
 
 
@@ -102,7 +103,7 @@ def publish_rollup(readings: DataFrame, table: str) -> None:
 
 def read_rollup(spark: SparkSession, table: str) -> DataFrame:
     """The current stored rollup; ``iot.daily_device_avg_from_rollup`` answers from it."""
-    return spark.read.parquet(current_snapshot(spark, table))
+    return spark.read.schema(ROLLUP).parquet(current_snapshot(spark, table))
 
 
 def restate_daily_averages(arrived: DataFrame, table: str) -> DataFrame:
