@@ -31,12 +31,21 @@ def month_folders(spark: SparkSession, table: str) -> dict[int, str]:
     """The current folder of each month of the readings table; one row per month."""
     listed = spark.read.schema(MANIFEST).json(f"{table}/manifests")
     newest = listed.agg(F.max("version")).first()[0]
-    return {r.month: r.folder for r in listed.where(F.col("version") == newest).collect()}
+    return {r.month: r.folder for r in listed.where((F.col("version") == newest) & F.col("month").isNotNull()).collect()}
+
+
+def _make_current(spark: SparkSession, table: str, folders: dict[int, str]) -> None:
+    """Publish the folders of all months at once. A row without a month stands for the version, so it may hold no months."""
+    version = time.time_ns()
+    rows = [(version, None, None), *[(version, month, folder) for month, folder in folders.items()]]
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(f"{table}/manifests")
 
 
 def read_readings(spark: SparkSession, table: str) -> DataFrame:
     """The current readings of the table: one per sensor and time."""
-    return spark.read.schema(SENSOR_READINGS).parquet(*month_folders(spark, table).values()).select(*READING_COLUMNS)
+    folders = month_folders(spark, table).values()
+    rows = spark.read.schema(SENSOR_READINGS).parquet(*folders) if folders else spark.createDataFrame([], SENSOR_READINGS)
+    return rows.select(*READING_COLUMNS)
 
 
 def create_readings(readings: DataFrame, table: str) -> None:
@@ -69,10 +78,7 @@ def _merge(batch: DataFrame, table: str, folders: dict[int, str]) -> DataFrame:
     written = f"{table}/data-{uuid.uuid4().hex}"
     laid.write.partitionBy("month").parquet(written)
 
-    current = folders | {m: f"{written}/month={m}" for m in months}
-    version = time.time_ns()
-    manifest = spark.createDataFrame([(version, m, f) for m, f in current.items()], MANIFEST)
-    manifest.coalesce(1).write.mode("append").json(f"{table}/manifests")
+    _make_current(spark, table, folders | {m: f"{written}/month={m}" for m in months})
 
     changes = spark.read.schema("change string, month int").parquet(written)
     return changes.groupBy("month").agg(
@@ -81,6 +87,18 @@ def _merge(batch: DataFrame, table: str, folders: dict[int, str]) -> DataFrame:
     )
 
 
+def expire_readings(spark: SparkSession, table: str, before: str | dt.datetime) -> None:
+    """Leave readings older than ``before`` out of the table. Only the month that ``before`` falls in is rewritten."""
+    limit = utc(before).astimezone(dt.UTC)
+    edge = limit.year * 100 + limit.month
+    folders = {month: folder for month, folder in month_folders(spark, table).items() if month >= edge}
+    if edge in folders:
+        kept = spark.read.schema(SENSOR_READINGS).parquet(folders[edge]).where(F.col("reading_time") >= F.lit(limit))
+        folders[edge] = f"{table}/data-{uuid.uuid4().hex}/month={edge}"
+        kept.write.parquet(folders[edge])
+    _make_current(spark, table, folders)
+
+
 STORED_READING_MERGE_SQL = """
 WITH k AS (
   SELECT sensor_id, reading_time, bool_or(ingested_at < TIMESTAMPTZ '2024-03-01 00:00:00+00') AS old,

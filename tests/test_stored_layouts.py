@@ -53,6 +53,18 @@ def test_merged_readings_equal_a_full_upsert(spark, sf, tmp_path):
     assert stored_tables.month_folders(spark, table).keys() == second.keys()
 
 
+def test_expiry_rewrites_one_month(spark, odd, tmp_path):
+    table, limit = str(tmp_path / "readings"), dt.datetime(2024, 2, 10, 6, tzinfo=dt.UTC)
+    stored_tables.create_readings(read_table(spark, odd, "sensor_readings"), table)
+    whole, first = stored_tables.read_readings(spark, table), stored_tables.month_folders(spark, table)
+    stored_tables.expire_readings(spark, table, limit)
+    second = stored_tables.month_folders(spark, table)
+    assert rows_of_spark(stored_tables.read_readings(spark, table)) == rows_of_spark(whole.where(F.col("reading_time") >= F.lit(limit)))
+    assert min(second) == 202402 and {m for m in second if second[m] != first[m]} == {202402}
+    stored_tables.expire_readings(spark, table, "2100-01-01")
+    assert stored_tables.read_readings(spark, table).count() == 0
+
+
 def test_restated_rollup_equals_a_full_one(spark, sf, tmp_path):
     table = str(tmp_path / "rollup")
     before, batch = stored_tables._before_and_after(spark, sf, "2024-03-01")
