@@ -24,8 +24,12 @@ from fleetlake.llm.texts import table, utf8
 WORD_BITS = 16
 PASSAGE_WORDS = 32
 LATENT_DIMENSIONS = 64
-#: Words between the starts of compared windows.
-STRIDE = 4
+#: Words before a window that are searched with it for an item's words.
+LEAD = 4
+#: Words whose benchmark words are counted together.
+BLOCK_WORDS = 8
+#: Benchmark items whose words are counted at a time.
+COUNTED_ITEMS = 256
 #: Words that a worker compares at a time, of several texts or of one long one.
 SEARCHED_WORDS = 50_000
 #: Benchmark items compared at a time; larger benchmarks take several passes.
@@ -90,6 +94,57 @@ class Item:
         return (share, answer) if share >= COPIED or answer >= ANSWERED else None
 
 
+class Counted:
+    """Some benchmark items, laid out to look for places in many texts that hold enough of an item's words in order."""
+
+    def __init__(self, numbers: np.ndarray, words: list[np.ndarray], reach: np.ndarray, vocabulary: int):
+        """``numbers`` by rising ``reach``; ``words`` are rows below ``vocabulary``, the row of all other words."""
+        self.numbers, self.reach = numbers, reach
+        self.needed = np.ceil(PARAPHRASED * np.array([len(w) for w in words]) - 1e-9).astype(np.int32)
+        self.has = np.zeros((vocabulary + 1, -(-len(words) // 8) * 8), np.uint8)
+        self.pieces = np.array([-(-len(w) // 64) for w in words])  # a piece's positions are the bits of one number
+        self.first = np.cumsum(self.pieces) - self.pieces
+        self.places = np.zeros((int(self.pieces.sum()), vocabulary + 1), np.uint64)
+        for column, own in enumerate(words):
+            self.has[own, column] = 1
+            at = np.arange(len(own))
+            np.bitwise_or.at(self.places, (self.first[column] + at // 64, own), np.uint64(1) << (at % 64).astype(np.uint64))
+
+    def possible(self, rows: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+        """(block, item) of the first ``blocks`` of ``rows`` where the words in reach may make a paraphrase; no other place can."""
+        eight = self.has.view(np.uint64)  # adds eight counts at a time
+        counts = eight[rows[:, 0]]
+        for i in range(1, BLOCK_WORDS):
+            counts += eight[rows[:, i]]
+        running = np.zeros((len(rows) + 1, self.has.shape[1]), np.int32)
+        np.cumsum(counts.view(np.uint8), axis=0, dtype=np.int32, out=running[1:])
+        found = []
+        for reach in np.unique(self.reach).tolist():
+            low, high = np.searchsorted(self.reach, [reach, reach + 1])
+            near = running[reach : reach + blocks, low:high] - running[:blocks, low:high] >= self.needed[low:high]
+            block, column = np.divmod(np.flatnonzero(near), high - low)
+            found.append((block, low + column))
+        block, column = (np.concatenate(x) for x in zip(*found, strict=True))
+        kept = self._common(rows, block, column) >= self.needed[column]
+        return block[kept], self.numbers[column[kept]]
+
+    def _common(self, rows: np.ndarray, block: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """Longest common subsequence of each item and the words in its reach; of items over 64 words, the sum over their pieces."""
+        common = np.zeros(len(block), np.int64)
+        for piece in range(int(self.pieces.max())):
+            some = np.flatnonzero(self.pieces[column] > piece)
+            places, reach = (self.first[column[some]] + piece) * self.places.shape[1], self.reach[column[some]]
+            left = np.full(len(some), ~np.uint64(0))
+            for i in range(int(reach.max(initial=0))):
+                low = np.searchsorted(reach, i, "right")
+                row, words = left[low:], rows[block[some[low:]] + i]
+                for j in range(BLOCK_WORDS):
+                    met = self.places.reshape(-1)[places[low:] + words[:, j]] & row
+                    row[:] = (row + met) | (row - met)
+            common[some] += np.bitwise_count(~left)
+        return common
+
+
 @dataclass
 class LatentIndex:
     """Benchmark items in the latent space."""
@@ -98,24 +153,28 @@ class LatentIndex:
     weights: np.ndarray  # TF-IDF weight of each hashed word
     rows: np.ndarray  # row of each hashed word in the projection; the last row is zero, for words outside the benchmark
     projection: np.ndarray
-    scales: list[tuple[int, np.ndarray, np.ndarray]]  # (window in strides, items of that length, their latent vectors)
+    vectors: np.ndarray  # latent vector of each item, of length one
+    counted: tuple[int, Counted] | None = None  # the items counted last
 
     def __post_init__(self):
-        """One more word, of no weight, fills texts up to whole strides."""
-        self.weights, self.rows = np.append(self.weights, 0), np.append(self.rows, len(self.projection) - 1)
-        self.squares = self.weights.astype(np.float64) ** 2
-        self.shared = np.where(self.rows < len(self.projection) - 1, self.squares, 0)
+        """One more word, outside the benchmark, fills texts up to whole blocks."""
+        self.rows = np.append(self.rows, len(self.projection) - 1)
+        self.lengths = np.array([len(item.words) for item in self.items])
+        self.slack = self.lengths // 2 + 2 * LEAD
+        # Blocks that hold all words compared for any window that starts in the first of them.
+        self.reach = -(-(BLOCK_WORDS - 1 + LEAD + self.lengths + self.slack) // BLOCK_WORDS)
+        self.order = np.argsort(self.reach, kind="stable")
 
     def search(self, texts: list[bytes]) -> list[list[tuple[object, float, float, float]]]:
         """For each whole text (item_id, cosine, item share, answer share) of every benchmark item that it holds."""
         found: list[dict[int, tuple[object, float, float, float]]] = [{} for _ in texts]
-        overlap = 2 * STRIDE * max(window for window, *_ in self.scales)
+        overlap = BLOCK_WORDS * int(self.reach.max())
         parts: list[tuple[int, np.ndarray]] = []
         size = 0
         for i, text in enumerate(texts):
             words = hashed_words(text)
             for at in range(0, len(words), SEARCHED_WORDS):
-                part = words[at : at + SEARCHED_WORDS + overlap]
+                part = words[max(0, at - LEAD) : at + SEARCHED_WORDS + overlap]
                 parts.append((i, part))
                 size += len(part)
                 if size >= SEARCHED_WORDS:
@@ -127,48 +186,50 @@ class LatentIndex:
 
     def _search(self, parts: list[tuple[int, np.ndarray]], found: list[dict]) -> None:
         """Compare every window of the texts' ``parts`` with the items of its length; add to ``found`` by text."""
-        strides = np.array([-(-len(words) // STRIDE) for _, words in parts])
-        first = np.cumsum(strides) - strides
-        filled = np.full((int(strides.sum()), STRIDE), len(self.weights) - 1)
-        for start, (_, words) in zip(first.tolist(), parts, strict=True):
-            filled.reshape(-1)[start * STRIDE : start * STRIDE + len(words)] = words
-        total = np.concatenate([[0], np.cumsum(self.squares[filled].sum(axis=1))])
-        shared = np.concatenate([[0], np.cumsum(self.shared[filled].sum(axis=1))])
-        owner = np.repeat(np.arange(len(parts)), strides)
-        starts, last = np.arange(len(filled)), (first + strides)[owner]
-        opening = starts == first[owner]
-
-        windows, edges = [], np.zeros(len(filled) + 1, np.int64)
-        for window, numbers, vectors in self.scales:
-            ends = np.minimum(starts + window, last)  # a text shorter than the window is compared as a whole
-            own = shared[ends] - shared[:-1]
-            at = np.flatnonzero((own >= MIN_SHARED_WEIGHT * (total[ends] - total[:-1])) & (own > 0) & (opening | (starts + window <= last)))
-            edges += np.bincount(at, minlength=len(edges)) - np.bincount(ends[at], minlength=len(edges))
-            windows.append((at, ends[at], numbers, vectors))
-        used = np.cumsum(edges[:-1]) > 0
-        place = np.concatenate([[0], np.cumsum(used)])
-        latent = np.concatenate([np.zeros((1, self.projection.shape[1]), np.float32), np.cumsum(
-            self.projection[self.rows[filled[used]]].sum(axis=1), axis=0)])
-        for at, ends, numbers, vectors in windows:
-            reached: dict[tuple[int, int], int] = {}
-            for low in range(0, len(at), 8192):
-                begin, end = at[low : low + 8192], ends[low : low + 8192]
-                sums = latent[place[end]] - latent[place[begin]]
-                cosine = sums @ vectors.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-                near, which = np.nonzero(cosine >= MIN_COSINE)
-                for i, k in zip(near.tolist(), which.tolist(), strict=True):
-                    part, number = int(owner[begin[i]]), int(numbers[k])
-                    text, words = parts[part]
-                    start = int(begin[i] - first[part]) * STRIDE
-                    if number in found[text] or start < reached.get((part, number), 0):
-                        continue
-                    # One comparison covers the windows that start up to half an item later.
-                    item = self.items[number]
-                    slack = len(item.words) // 2 + STRIDE
-                    reached[part, number] = start + slack
-                    stop = int(end[i] - first[part]) * STRIDE + slack
-                    if match := item.matches(words[max(0, start - STRIDE) : stop].tolist()):
-                        found[text][number] = (item.item_id, float(cosine[i, k]), *match)
+        blocks = np.array([-(-(LEAD + len(words)) // BLOCK_WORDS) for _, words in parts])
+        first = np.cumsum(blocks) - blocks
+        filled = np.full((int(blocks.sum()) + int(self.reach.max()), BLOCK_WORDS), len(self.rows) - 1)
+        for start, (_, words) in zip((first * BLOCK_WORDS + LEAD).tolist(), parts, strict=True):
+            filled.reshape(-1)[start : start + len(words)] = words
+        rows = self.rows[filled]
+        owner = np.repeat(np.arange(len(parts)), blocks)
+        for low in range(0, len(self.order), COUNTED_ITEMS):
+            block, number = self._counted(low).possible(rows, len(owner))
+            for at in range(0, len(block), 4096):
+                some = block[at : at + 4096]
+                self._compare(parts, found, rows, some, number[at : at + 4096], owner[some], some - first[owner[some]])
+
+    def _counted(self, low: int) -> Counted:
+        if self.counted is None or self.counted[0] != low:
+            numbers = self.order[low : low + COUNTED_ITEMS]
+            words = [self.rows[self.items[n].words] for n in numbers.tolist()]
+            self.counted = low, Counted(numbers, words, self.reach[numbers], len(self.projection) - 1)
+        return self.counted[1]
+
+    def _compare(self, parts: list[tuple[int, np.ndarray]], found: list[dict], rows: np.ndarray, block: np.ndarray, number: np.ndarray,
+                 part: np.ndarray, at: np.ndarray) -> None:
+        """Compare the windows that start in each ``block``, number ``at`` of its part, with an item by cosine and word order."""
+        for b, k, p, a in zip(block.tolist(), number.tolist(), part.tolist(), at.tolist(), strict=True):
+            text, words = parts[p]
+            if k in found[text]:
+                continue
+            item = self.items[k]
+            # A text shorter than the item is compared as a whole.
+            length = min(len(item.words), len(words))
+            starts = np.arange(a * BLOCK_WORDS, min((a + 1) * BLOCK_WORDS, len(words) - length + 1))
+            if not len(starts):
+                continue
+            near = self.projection[rows[b : b + self.reach[k]].reshape(-1)[LEAD : LEAD + len(starts) - 1 + length]]
+            sums = np.cumsum(np.concatenate([near[:length].sum(axis=0)[None], near[length:] - near[: len(starts) - 1]]), axis=0)
+            cosine = sums @ self.vectors[k] / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)
+            for start, c in zip(starts.tolist(), cosine.tolist(), strict=True):
+                window = words[start : start + length]
+                squares = self.weights[window].astype(np.float64) ** 2
+                if squares[self.rows[window] < len(self.projection) - 1].sum() < MIN_SHARED_WEIGHT * squares.sum():
+                    continue
+                if c >= MIN_COSINE and (match := item.matches(words[max(0, start - LEAD) : start + length + self.slack[k]].tolist())):
+                    found[text][k] = (item.item_id, c, *match)
+                    break
 
 
 def _passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -266,8 +327,7 @@ def build_index(docs: DataFrame, items: list[Item], weights: np.ndarray, text: s
     rows, projection = latent_space(docs, items, weights, text)
     vectors = np.stack([projection[rows[item.words]].sum(axis=0) for item in items])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-    windows = np.array([-(-len(item.words) // (2 * STRIDE)) * 2 for item in items])
-    return LatentIndex(items, weights, rows, projection, [(int(w), np.flatnonzero(windows == w), vectors[windows == w]) for w in np.unique(windows)])
+    return LatentIndex(items, weights, rows, projection, vectors)
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -134,3 +134,22 @@ def test_copies_and_paraphrases_are_found(spark, sf):
     assert copied <= pairs and len(changed & pairs) >= 0.85 * len(changed)
     clean = [(x.doc_id, x.text) for x in table(spark, sf, "documents").collect()]
     assert len(pairs - copied - changed) <= sum(any(t in c for _, c in clean) for _, t in items)
+
+
+COMMON = "we can see that the old house by the river is still in use for the school".split()
+RARE = [f"{a}{b}" for a in ("bral", "cust", "dwim", "fask", "gorp") for b in ("ent", "ilo", "unda", "osk")]
+
+
+def leaks_in(spark, text: str) -> set[int]:
+    """Items found in ``text``: 1 is a sentence of common words, 2 is one of rare words (all texts are made up for the test)."""
+    r = random.Random(8)
+    others = [" ".join(r.sample(COMMON, len(COMMON)) + r.choices(["and", "then", "they", "went", "home"], k=15)) for _ in range(400)]
+    docs = spark.createDataFrame([(0, text), *enumerate(others, 1)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(COMMON)), (2, " ".join(RARE))], "item_id long, text string")
+    return {leak.item_id for leak in decontaminate.with_leaks(docs, benchmark).filter("doc_id = 0").first().leaks}
+
+
+def test_a_copy_is_found_between_rare_words_of_other_items(spark):
+    around = RARE[::-1] * 2
+    for shift in range(4):
+        assert leaks_in(spark, " ".join([*around[shift:], *COMMON, *around])) == {1}
