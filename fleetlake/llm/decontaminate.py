@@ -34,7 +34,7 @@ COUNTED_ITEMS = 256
 SEARCHED_WORDS = 50_000
 #: Benchmark items compared at a time; larger benchmarks take several passes.
 BLOCK_ITEMS = 20_000
-#: A window is compared only if benchmark words carry this share of its TF-IDF weight.
+#: A passage shapes the latent space only if benchmark words carry this share of its TF-IDF weight.
 MIN_SHARED_WEIGHT = 0.4
 MIN_COSINE = 0.45
 #: Share of an item's words found in order: enough by itself, or together with the answer.
@@ -150,7 +150,6 @@ class LatentIndex:
     """Benchmark items in the latent space."""
 
     items: list[Item]
-    weights: np.ndarray  # TF-IDF weight of each hashed word
     rows: np.ndarray  # row of each hashed word in the projection; the last row is zero, for words outside the benchmark
     projection: np.ndarray
     vectors: np.ndarray  # latent vector of each item, of length one
@@ -223,10 +222,6 @@ class LatentIndex:
             sums = np.cumsum(np.concatenate([near[:length].sum(axis=0)[None], near[length:] - near[: len(starts) - 1]]), axis=0)
             cosine = sums @ self.vectors[k] / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)
             for start, c in zip(starts.tolist(), cosine.tolist(), strict=True):
-                window = words[start : start + length]
-                squares = self.weights[window].astype(np.float64) ** 2
-                if squares[self.rows[window] < len(self.projection) - 1].sum() < MIN_SHARED_WEIGHT * squares.sum():
-                    continue
                 if c >= MIN_COSINE and (match := item.matches(words[max(0, start - LEAD) : start + length + self.slack[k]].tolist())):
                     found[text][k] = (item.item_id, c, *match)
                     break
@@ -327,7 +322,7 @@ def build_index(docs: DataFrame, items: list[Item], weights: np.ndarray, text: s
     rows, projection = latent_space(docs, items, weights, text)
     vectors = np.stack([projection[rows[item.words]].sum(axis=0) for item in items])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-    return LatentIndex(items, weights, rows, projection, vectors)
+    return LatentIndex(items, rows, projection, vectors)
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -153,3 +153,9 @@ def test_a_copy_is_found_between_rare_words_of_other_items(spark):
     around = RARE[::-1] * 2
     for shift in range(4):
         assert leaks_in(spark, " ".join([*around[shift:], *COMMON, *around])) == {1}
+
+
+def test_a_paraphrase_with_words_seen_nowhere_else_is_found(spark):
+    names = [f"zq{i}x" for i in range(40)]
+    changed = [names[i] if i in (3, 8, 12) else word for i, word in enumerate(COMMON)]
+    assert leaks_in(spark, " ".join([*names[:20], *changed, *names[20:]])) == {1}
