@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -34,8 +35,6 @@ COUNTED_ITEMS = 256
 SEARCHED_WORDS = 50_000
 #: Benchmark items compared at a time; larger benchmarks take several passes.
 BLOCK_ITEMS = 20_000
-#: A passage shapes the latent space only if benchmark words carry this share of its TF-IDF weight.
-MIN_SHARED_WEIGHT = 0.4
 MIN_COSINE = 0.45
 #: Share of an item's words found in order: enough by itself, or together with the answer.
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.6
@@ -257,12 +256,26 @@ def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((passages + 2) / (np.minimum(frequency, passages) + 1)).astype(np.float32)
 
 
+def _run_sums(table: np.ndarray, picked: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum of the ``picked`` rows over each run of them that begins at ``starts``. The table's last row is zero and fills runs up to eights."""
+    counts = np.diff(np.append(starts, len(picked)))
+    eights = -(-counts // 8)
+    first = np.cumsum(eights) - eights
+    laid = np.full(8 * int(eights.sum()), len(table) - 1)
+    laid[np.repeat(8 * first - starts, counts) + np.arange(len(picked))] = picked
+    laid = laid.reshape(-1, 8)
+    sums = table.take(laid[:, 0], axis=0)
+    for i in range(1, 8):
+        sums += table.take(laid[:, i], axis=0)
+    return np.add.reduceat(sums, first, axis=0)
+
+
 def latent_space(docs: DataFrame, items: list[Item], weights: np.ndarray, text: str = "text", dimensions: int = LATENT_DIMENSIONS
                  ) -> tuple[np.ndarray, np.ndarray]:
     """(row of each word, projection) of a randomised SVD of the passages' TF-IDF matrix A over the items' words.
 
-    The rows of A are all passages that the search can reach, those whose weight lies in the items' words, each of length one, and the
-    items. Tasks sum A'(AW) for a random W; one pass is enough (Nystrom's method for A'A), and the sums are as small as the vocabulary.
+    The rows of A are all passages, each of length one over all its words, and the items. Tasks sum A'(AW) for a random W; one pass is
+    enough (Nystrom's method for A'A), and the sums are as small as the vocabulary.
     """
     vocabulary = np.unique(np.concatenate([item.words for item in items]))
     rows = np.full(1 << WORD_BITS, len(vocabulary), np.int64)
@@ -272,22 +285,27 @@ def latent_space(docs: DataFrame, items: list[Item], weights: np.ndarray, text:
     test = np.random.default_rng(3).standard_normal((len(vocabulary), width), dtype=np.float32)
     height = -(-len(vocabulary) // 16)
 
+    weighted = np.concatenate([test * own[:, None], np.zeros((1, width), np.float32)])
+
     def add(sums: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> None:
         if not len(words):
             return
-        row, squares = rows[words], weights[words] ** 2
-        inside = row < len(vocabulary)
-        total = np.bincount(numbers, squares)
-        kept = np.bincount(numbers, squares * inside) >= MIN_SHARED_WEIGHT * np.maximum(total, 1e-9)
-        use = np.flatnonzero(inside & kept[numbers])
-        for at in range(0, len(use), 32768):
-            row_, number = row[use[at : at + 32768]], numbers[use[at : at + 32768]]
-            starts = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
-            passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(number))))
-            seen = np.add.reduceat(test[row_] * own[row_, None], starts, axis=0) / total[number[starts], None].astype(np.float32)
+        total = np.bincount(numbers, weights[words] ** 2)
+        use = np.flatnonzero((rows[words] < len(vocabulary)) & (total[numbers] > 0))
+        row, number = rows[words[use]], numbers[use]
+        cuts = np.searchsorted(number, np.arange(0, len(total) + 2048, 2048)).tolist()
+        for low, high in pairwise(cuts):
+            if low == high:
+                continue
+            row_, number_ = row[low:high].astype(np.uint16), number[low:high]
+            starts = np.flatnonzero(np.concatenate(([True], number_[1:] != number_[:-1])))
+            passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(number_))))
+            seen = np.zeros((len(starts) + 1, width), np.float32)
+            seen[:-1] = _run_sums(weighted, row_, starts) / total[number_[starts], None]
             order = np.argsort(row_, kind="stable")
-            firsts = np.flatnonzero(np.concatenate(([True], np.diff(row_[order]) > 0)))
-            sums[row_[order][firsts]] += np.add.reduceat(seen[passage[order]], firsts, axis=0) * own[row_[order][firsts], None]
+            firsts = np.flatnonzero(np.concatenate(([True], np.diff(row_[order]) != 0)))
+            word = row_[order][firsts]
+            sums[word] += _run_sums(seen, passage[order], firsts) * own[word, None]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(vocabulary), width), np.float32)

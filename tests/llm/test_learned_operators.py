@@ -159,3 +159,19 @@ def test_a_paraphrase_with_words_seen_nowhere_else_is_found(spark):
     names = [f"zq{i}x" for i in range(40)]
     changed = [names[i] if i in (3, 8, 12) else word for i, word in enumerate(COMMON)]
     assert leaks_in(spark, " ".join([*names[:20], *changed, *names[20:]])) == {1}
+
+
+def test_every_passage_shapes_the_latent_space(spark):
+    """Also passages that are mostly words outside the benchmark; with as many dimensions as words, the space inverts A'A."""
+    r = random.Random(9)
+    texts = [" ".join(r.choices(RARE[:8], k=4) + [f"zq{r.randrange(500)}x" for _ in range(28)]) for _ in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    item, weights = decontaminate.Item.of(1, " ".join(RARE[:8])), decontaminate.word_weights(docs)
+    rows, projection = decontaminate.latent_space(docs, [item], weights)
+    words = np.unique(item.words)
+    matrix = []
+    for passage in [decontaminate.hashed_words(t.encode()) for t in texts] + [item.words]:
+        length = np.sqrt((weights[passage].astype(float) ** 2).sum())
+        matrix.append([(passage == word).sum() * weights[word] / length for word in words])
+    scaled = projection[rows[words]] / weights[words, None]
+    np.testing.assert_allclose(scaled @ scaled.T @ (np.array(matrix).T @ np.array(matrix)), np.eye(len(words)), atol=0.01)
