@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, root) and returns a DataFrame. It works on all documents that the stage before kept, and its
 decisions take effect: rejected, duplicate and contaminated documents leave, personal data is replaced. All but the last stage
-return the columns of ``documents``; the last returns where each piece of each document lies in the packed sequences. A
-NULL text counts as empty and fails the quality rules. An empty table stays empty.
+return the columns of ``documents``; the last returns the token ids of each piece of each document and where they lie in the
+packed sequences. A NULL text counts as empty and fails the quality rules. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 2,048 tokens."""
-    return packing.pack(packing.token_pieces(docs, packing.word_tokenizer()))
+    """The token ids of every piece of every document, and where they lie in sequences of 2,048 tokens."""
+    return packing.pack(packing.token_pieces(docs, packing.word_tokenizer(), keep_ids=True))
 
 
 STAGES = [

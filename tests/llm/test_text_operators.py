@@ -14,6 +14,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetlake.llm import components, packing, quality, simhash, token_counts
 from fleetlake.llm.texts import table
 
@@ -171,6 +172,14 @@ def test_sequences_are_gapless_and_few(docs, spark):
     assert (whole.ids.str.len() == 4 * whole.n_tokens).all() and whole.n_tokens.sum() == rows.length.sum()
 
 
+def test_the_corpus_pipeline_ends_in_token_ids(spark):
+    docs = spark.createDataFrame([(1, "Some words to train on."), (2, "Others.")], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(packing.word_tokenizer())
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {
+        i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in docs.collect()}
+
+
 def test_tightest_sequence_equals_a_search_of_all():
     r = random.Random(3)
     lengths = sorted((r.randint(1, 100) for _ in range(400)), reverse=True)
