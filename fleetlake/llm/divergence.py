@@ -12,26 +12,43 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.texts import stored, table
+from fleetlake.llm.texts import stored, table, utf8
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Source and term counts that one task compares at a time, on average.
-GROUP_COUNTS = 500_000
+GROUP_COUNTS = 50_000
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes of terms (ASCII letters and all bytes of other characters) with A-Z in lower case; others become a space.
+_TERM_BYTE = bytes(b + 32 * (65 <= b <= 90) if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def terms(text: str) -> Column:
-    """Runs of ASCII letters and of all characters beyond ASCII; only A-Z are lower-cased."""
-    return F.array_remove(F.split(F.translate(text, _UPPER, _UPPER.lower()), _NO_TERM), "")
+def tagged_terms(docs: DataFrame, once: bool = False) -> DataFrame:
+    """``docs`` with ``terms`` in place of ``text``: its runs of ASCII letters and of all other characters, each followed by a space
+    and the language. With ``once``, a document names each term only once."""
+
+    @F.arrow_udf("array<string>")
+    def cut(text: pa.Array, lang: pa.Array) -> pa.Array:
+        found, ends = [], [0]
+        for t, language in zip(utf8(text), utf8(lang)):
+            words, tag = t.translate(_TERM_BYTE).split(), b" " + language
+            found += [word + tag for word in (set(words) if once else words)]
+            ends.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.binary()).cast(pa.string()))
+
+    return docs.select("lang", "source", cut.asNondeterministic()("text", "lang").alias("terms"))
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:
-    """A smoothed share in billionths: one, and what ``n`` + 2 is of ``total`` and 2 for each kept term, rounded down."""
-    whole = F.lit(1_000_000_000).cast("decimal(10,0)") * (n + 2).cast("decimal(19,0)")
-    return F.call_function("div", whole, F.greatest(total + 2 * kept, F.lit(1)).cast("decimal(19,0)")) + 1
+    """A smoothed share in billionths: one, and what ``n`` + 2 is of ``total`` and 2 for each kept term, rounded down.
+
+    Long division in three steps of a thousand, as a billion times a count can exceed a long.
+    """
+    whole, rest, result = F.greatest(total + 2 * kept, F.lit(1)), n + 2, F.lit(0)
+    for _ in range(3):
+        result = result * 1000 + F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return result + 1
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -45,10 +62,10 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[Da
     Terms carry their language, so one vectorizer holds a separate vocabulary for each. Every term of at least ``min_documents``
     documents of its language is kept: the vocabulary has no size limit.
     """
-    tagged = docs.select("lang", "source", F.transform(terms("text"), lambda t: F.concat(t, F.lit(" "), F.col("lang"))).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=2**31 - 1).fit(tagged)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=2**31 - 1)
+    model = vectorizer.fit(tagged_terms(docs, once=True))
     vector = F.unwrap_udt("vector")
-    counted = model.transform(tagged).select(
+    counted = model.transform(tagged_terms(docs)).select(
         "lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))))
     kept = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "tagged": pa.array(model.vocabulary, pa.string())})
     at = F.instr("tagged", " ")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -26,12 +27,12 @@ from fleetlake.llm.texts import stored, table, texts
 from fleetlake.session import new_work_dir
 
 #: Words that a worker remembers, each of at most LONG_WORD characters.
-CACHED_WORDS, LONG_WORD = 400_000, 64
+CACHED_WORDS, LONG_WORD = 1_000_000, 64
 
 #: Unicode's white space, which the tokenizer's own pattern calls ``\s``. Python also counts four separators from 0x1C on.
 _WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 0x1C <= ord(c) <= 0x1F)
-#: A space with white space, or the text's start or end, on both sides: tokens may reach over it.
-_JOINED = re.compile(f"(?:^|[{_WHITE}]) (?:[{_WHITE}]|$)")
+#: A space before more white space or the text's end, or at its start: tokens may reach over it.
+_JOINED = re.compile(f" (?:[{_WHITE}]|$)|^ ")
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: ASCII letters, then punctuation: two pre-tokens, written the same in the vocabulary.
 _PLAIN = re.compile(r"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
@@ -45,18 +46,19 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, lead: str):
         super().__init__()
-        self.tokenizer, self.dtype, self.lead = tokenizer, dtype, lead
+        self.tokenizer, self.lead = tokenizer, lead
+        self.model, self.sign = tokenizer.model, lead.replace(" ", "Ġ")  # a space, as byte-level vocabularies write it
+        self.kind = {2: "H", 4: "I"}[dtype.itemsize]
 
     def _pre_token(self, text: str) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(text)], self.dtype).tobytes()
+        return array(self.kind, [token.id for token in self.model.tokenize(text)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if plain := _PLAIN.fullmatch(word):
             letters, marks = plain.groups()
-            lead = self.lead.replace(" ", "Ġ")  # a space, as byte-level vocabularies write it
-            ids = self[letters] + self._pre_token(marks) if letters and marks else self._pre_token(lead + word)
+            ids = self[letters] + self._pre_token(marks) if letters and marks else self._pre_token(self.sign + word)
         else:
-            ids = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = array(self.kind, self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONG_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -157,25 +159,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, key: str = "do
     ranks[by_rank] = np.arange(len(by_rank))
     ranks_sent = spark.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("struct<n_tokens:bigint,controls:binary,data:binary>")
-    def shorten(column: pa.Array) -> pa.Array:
-        rows = [ranks_sent.value[np.frombuffer(value, dtype)] for value in column.to_pylist()]
-        packed = [pack_ranks(row) for row in rows]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(row) for row in rows], pa.int64()), pa.array([c for c, _ in packed], pa.binary()),
-             pa.array([d for _, d in packed], pa.binary())], names=["n_tokens", "controls", "data"])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-            yield batch.append_column("start_in_file", pa.array(ends - batch.column("n_tokens").to_numpy(), pa.int64()))
+            rows = [ranks_sent.value[np.frombuffer(value, dtype)] for value in batch.column("_ids").to_pylist()]
+            lengths = np.array([len(row) for row in rows], np.int64)
+            ends = before + np.cumsum(lengths)
             before = int(ends[-1]) if len(ends) else before
-
-    coded = ids.select("key", shorten("_ids").alias("_coded")).select("key", "_coded.*")
-    ordered = coded.repartitionByRange("key").sortWithinPartitions("key", "n_tokens", "data")
-    schema = f"key {dict(ids.dtypes)['key']}, n_tokens long, controls binary, data binary, start_in_file long"
-    ordered.mapInArrow(number, schema).withColumn("file", F.spark_partition_id()).write.parquet(f"{path}/tokens")
+            packed = [pack_ranks(row) for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(ends - lengths), pa.array(lengths), pa.array([c for c, _ in packed], pa.binary()),
+                 pa.array([d for _, d in packed], pa.binary())], names=["key", "start_in_file", "n_tokens", "controls", "data"])
+
+    ordered = ids.select("key", "_ids").repartitionByRange("key").sortWithinPartitions("key", "_ids")
+    schema = f"key {dict(ids.dtypes)['key']}, start_in_file long, n_tokens long, controls binary, data binary"
+    ordered.mapInArrow(shorten, schema).withColumn("file", F.spark_partition_id()).write.parquet(f"{path}/tokens")
 
     # One row for each file, so one small window.
     sizes = spark.read.parquet(f"{path}/tokens").groupBy("file").agg(F.sum("n_tokens").alias("n"))
