@@ -64,14 +64,14 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[Da
     """
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=2**31 - 1)
     model = vectorizer.fit(tagged_terms(docs, once=True))
+    kept = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "tagged": pa.array(model.vocabulary, pa.string())})
+    vocabulary = stored(docs.sparkSession.createDataFrame(kept).select(
+        "index", F.expr("substring(tagged, instr(tagged, ' ') + 1)").alias("lang"), F.substring_index("tagged", " ", 1).alias("term")), "vocabulary")
     vector = F.unwrap_udt("vector")
     counted = model.transform(tagged_terms(docs)).select(
-        "lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))))
-    kept = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "tagged": pa.array(model.vocabulary, pa.string())})
-    at = F.instr("tagged", " ")
-    vocabulary = docs.sparkSession.createDataFrame(kept).select(
-        "index", F.expr("substring(tagged, instr(tagged, ' ') + 1)").alias("lang"), F.substring("tagged", F.lit(1), at - 1).alias("term"))
-    return counted.groupBy("lang", "source", "index").agg(F.sum("n").cast("long").alias("n")), vocabulary
+        "source", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))))
+    counts = counted.groupBy("source", "index").agg(F.sum("n").cast("long").alias("n"))  # an index belongs to one language
+    return stored(counts.join(vocabulary.drop("term"), "index"), "term-counts"), vocabulary
 
 
 def _common_terms(rows: pa.Table) -> pa.Table:
@@ -109,7 +109,6 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts, vocabulary = term_counts(docs, min_documents)
-    counts, vocabulary = stored(counts, "term-counts"), stored(vocabulary, "vocabulary")
 
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
