@@ -55,6 +55,15 @@ def _within(by: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(PART, *by).orderBy("_own", *order)
 
 
+def _running(aggregate, df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str], partitions: int | None, suffix: str) -> DataFrame:
+    """A running aggregate whose value over several ranges is that of its values in each."""
+    ranged = cut_ranges(df, by, order, partitions)
+    totals = ranged.groupBy(PART, *by).agg(*[aggregate(c).alias(f"_v_{c}") for c in cols])
+    carry = totals.select(PART, *by, *[aggregate(f"_v_{c}").over(_earlier(by)).alias(f"_v_{c}") for c in cols])
+    upto = _within(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _add(df, _after_carry(ranged, carry, cols), [aggregate(f"_v_{c}").over(upto).alias(f"{c}{suffix}") for c in cols])
+
+
 def running_sums(
     df: DataFrame,
     by: Sequence[str],
@@ -64,11 +73,19 @@ def running_sums(
     suffix: str = "_cum",
 ) -> DataFrame:
     """Add ``<col><suffix>``: the inclusive running sum of each col within ``by``, in ``order``."""
-    ranged = cut_ranges(df, by, order, partitions)
-    totals = ranged.groupBy(PART, *by).agg(*[F.sum(c).alias(f"_v_{c}") for c in cols])
-    carry = totals.select(PART, *by, *[F.sum(f"_v_{c}").over(_earlier(by)).alias(f"_v_{c}") for c in cols])
-    upto = _within(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _add(df, _after_carry(ranged, carry, cols), [F.sum(f"_v_{c}").over(upto).alias(f"{c}{suffix}") for c in cols])
+    return _running(F.sum, df, by, order, cols, partitions, suffix)
+
+
+def running_minima(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    partitions: int | None = None,
+    suffix: str = "_min",
+) -> DataFrame:
+    """Add ``<col><suffix>``: the least value of each col up to the row within ``by``, in ``order``."""
+    return _running(F.min, df, by, order, cols, partitions, suffix)
 
 
 def previous_values(
