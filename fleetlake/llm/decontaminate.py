@@ -2,9 +2,13 @@
 
 1. Passages of all documents give TF-IDF weights over hashed words.
 2. A distributed randomised SVD of the passages' TF-IDF matrix, over the benchmark's own words, gives a latent space.
-3. Every window of every document is compared with the benchmark items of its length by cosine in that space.
-4. A candidate counts if the longest common subsequence of its words covers the item, or covers most of it and also the
+3. Every window of every document is a possible match of the benchmark items of its length. Windows without enough of an item's
+   words in order cannot pass step 4 and are left out; the others are compared with the item by cosine in the latent space.
+4. A near window counts if the longest common subsequence of its words covers the item, or covers most of it and also the
    item's closing sentence, its answer.
+
+Words are ASCII words in lower case and other runs of characters; scripts that write no spaces count by character. An item of
+fewer than ``SHORT_WORDS`` words says too little to be recognised inside other text: it counts only where it is a whole line or sentence.
 """
 
 from __future__ import annotations
@@ -39,13 +43,34 @@ MIN_COSINE = 0.45
 #: Share of an item's words found in order: enough by itself, or together with the answer.
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.6
 
+#: Items of fewer words must stand alone.
+SHORT_WORDS = 8
+
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters: written without spaces.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: First bytes of these characters, and of few others.
+_UNSPACED_BYTE = re.compile(b"[\xe0\xe1\xe3-\xe9\xef\xf0]")
+_SENTENCE_END = re.compile("[.?!\n\u3002\uff01\uff1f]+")
+
 _WORDS = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """A text's words in order: ASCII letters in lower case, ASCII punctuation left out."""
+    if not text.isascii() and _UNSPACED_BYTE.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", text.decode()).encode()
+    return text.translate(_WORDS).split()
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """32-bit hashes of a text's words in order."""
+    words = plain_words(text)
+    return np.fromiter(map(crc32, words), np.int64, len(words))
+
+
 def hashed_words(text: bytes) -> np.ndarray:
-    """Hashes of a text's words in order: ASCII letters in lower case, punctuation left out."""
-    words = text.translate(_WORDS).split()
-    return np.fromiter(map(crc32, words), np.int64, len(words)) & ((1 << WORD_BITS) - 1)
+    """Columns of a text's words in the TF-IDF matrix, in order. Some words share a column."""
+    return word_hashes(text) & ((1 << WORD_BITS) - 1)
 
 
 def common_subsequence(places: dict[int, int], length: int, words: list[int]) -> int:
@@ -68,7 +93,10 @@ def _places(words: np.ndarray) -> dict[int, int]:
 
 @dataclass
 class Item:
-    """One benchmark item: its words, and its answer, the closing sentence (at most half the item)."""
+    """One benchmark item: the columns of its words, and the places of all its words and of its answer's, by their hashes.
+
+    The answer is the closing sentence, at most half the item.
+    """
 
     item_id: object
     words: np.ndarray
@@ -78,11 +106,11 @@ class Item:
 
     @classmethod
     def of(cls, item_id: object, text: str) -> Item:
-        words = hashed_words(text.encode())
-        sentences = [hashed_words(s.encode()) for s in re.split(r"[.?!\n]+", text)]
+        words = word_hashes(text.encode())
+        sentences = [word_hashes(s.encode()) for s in _SENTENCE_END.split(text)]
         closing = next((s for s in reversed(sentences) if len(s)), words)
         answer = closing[-max(3, len(words) // 2) :]
-        return cls(item_id, words, answer, _places(words), _places(answer))
+        return cls(item_id, hashed_words(text.encode()), answer, _places(words), _places(answer))
 
     def matches(self, words: list[int]) -> tuple[float, float] | None:
         """(share of the item, share of its answer) found in order in ``words``, if that makes it a copy or a paraphrase."""
@@ -170,7 +198,7 @@ class LatentIndex:
         parts: list[tuple[int, np.ndarray]] = []
         size = 0
         for i, text in enumerate(texts):
-            words = hashed_words(text)
+            words = word_hashes(text)
             for at in range(0, len(words), SEARCHED_WORDS):
                 part = words[max(0, at - LEAD) : at + SEARCHED_WORDS + overlap]
                 parts.append((i, part))
@@ -188,7 +216,7 @@ class LatentIndex:
         first = np.cumsum(blocks) - blocks
         filled = np.full((int(blocks.sum()) + int(self.reach.max()), BLOCK_WORDS), len(self.rows) - 1)
         for start, (_, words) in zip((first * BLOCK_WORDS + LEAD).tolist(), parts, strict=True):
-            filled.reshape(-1)[start : start + len(words)] = words
+            filled.reshape(-1)[start : start + len(words)] = words & ((1 << WORD_BITS) - 1)
         rows = self.rows[filled]
         owner = np.repeat(np.arange(len(parts)), blocks)
         for low in range(0, len(self.order), COUNTED_ITEMS):
@@ -343,11 +371,38 @@ def build_index(docs: DataFrame, items: list[Item], weights: np.ndarray, text: s
     return LatentIndex(items, rows, projection, vectors)
 
 
+class ShortItems:
+    """Benchmark items that count only as a whole line or sentence."""
+
+    def __init__(self, rows: list):
+        self.items: dict[bytes, list] = {}
+        for row in rows:
+            self.items.setdefault(b" ".join(plain_words(row.text.encode())), []).append(row.item_id)
+        self.most = max(map(len, self.items))
+
+    def search(self, texts: list[bytes]) -> list[list[tuple[object, float, float, float]]]:
+        """As ``LatentIndex.search``. Items of several sentences are looked up among as many lines or sentences in a row."""
+        found = []
+        for text in texts:
+            lines = [b" ".join(plain_words(s.encode())) for s in _SENTENCE_END.split(text.decode())]
+            lines = [line for line in lines if line]
+            hits: dict[object, None] = {}
+            for i in range(len(lines)):
+                run = b""
+                for line in lines[i : i + SHORT_WORDS]:
+                    run = run + b" " + line if run else line
+                    if len(run) > self.most:
+                        break
+                    hits.update(dict.fromkeys(self.items.get(run, ())))
+            found.append([(item, 1.0, 1.0, 1.0) for item in hits])
+        return found
+
+
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``leaks``, an array of the benchmark items (item_id, text) that each text holds, with cosine and shares.
 
     A benchmark is a bounded question set, so its items go to every task, in blocks of ``BLOCK_ITEMS`` by text hash; each block scans all
-    documents. Items without words match nothing. A NULL or empty text holds none.
+    documents. Items without words match nothing. A NULL or empty text holds none. A column ``leaks`` is replaced.
     """
     id_type = dict(benchmark.dtypes)["item_id"]
     match = f"array<struct<item_id:{id_type},cosine:double,item_share:double,answer_share:double>>"
@@ -358,6 +413,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         own = [item for item in (Item.of(row.item_id, row.text) for row in rows) if len(item.words)]
+        if short := [row for row in rows if 0 < len(plain_words(row.text.encode())) < SHORT_WORDS]:
+            result = result.withColumn("leaks", F.concat("leaks", _search(docs.sparkSession.sparkContext.broadcast(ShortItems(short)), match)(F.col(text))))
+        own = [item for item in own if len(item.words) >= SHORT_WORDS]
         if own:
             index = docs.sparkSession.sparkContext.broadcast(build_index(docs, own, weights, text))
             result = result.withColumn("leaks", F.concat("leaks", _search(index, match).asNondeterministic()(F.col(text))))

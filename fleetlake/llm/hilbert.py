@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.texts import stored, table
+from fleetlake.operators.ordering import running_sums
 
 SHARDS = 24
 #: Each dimension is cut into 2^LEVEL_BITS levels of about equal row counts.
@@ -58,48 +59,55 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
     return _let(turned, lambda cell: _let(gray(cell), read))
 
 
-def _ordinal(column: str, kind: str) -> Column:
-    """A number that orders as the column does; for text, that of its first seven bytes. NULL is lowest."""
-    if kind == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+def _text_levels(rows: DataFrame, column: str, bits: int) -> DataFrame:
+    """``value, level``: the distinct texts in order, cut into levels of about equal row counts. NULL is lowest."""
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = stored(running_sums(counts, [], ["value"], ["n"]), "text-levels")
+    total = ranked.agg(F.max("n_cum")).first()[0] or 1
+    return ranked.select("value", F.expr(f"cast((n_cum - n) * {1 << bits} div {total} as int)").alias("level"))
 
 
 def with_shard(rows: DataFrame, dimensions: list[str], shards: int = SHARDS, bits: int = LEVEL_BITS) -> DataFrame:
     """``rows`` with their ``shard`` (from 0) and ``slot`` in it (gapless from 0), in curve order.
 
     Row counts of shards differ by at most one. Equal rows are told apart by their row number, so a value that a third of all
-    rows share is cut over tasks and shards like any other. An empty table gives no shard.
+    rows share is cut over tasks and shards like any other. An empty table gives no shard. Columns named ``shard`` or
+    ``slot`` are replaced.
     """
     kinds = dict(rows.dtypes)
+    numeric = [i for i, c in enumerate(dimensions) if kinds[c] != "string"]
+    values = [F.col(f"`{c}`") if i not in numeric else F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float("-inf"))) for i, c in enumerate(dimensions)]
     numbered = stored(rows.select(
-        *rows.columns, *[_ordinal(c, kinds[c]).alias(f"_level_{c}") for c in dimensions],
-        F.monotonically_increasing_id().alias("_row")), "shard-rows")
+        F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row"),
+        *[v.alias(f"value_{i}") for i, v in enumerate(values)], F.monotonically_increasing_id().alias("number")), "shard-rows")
     cuts = [i / 2**bits for i in range(1, 2**bits)]
-    bounds = numbered.agg(*[F.percentile_approx(f"_level_{c}", cuts, 10_000).alias(c) for c in dimensions]).first()
-
-    def level(c: str) -> Column:
-        above = F.array(*[F.lit(x) for x in sorted(set(bounds[c] or [0.0]))])
-        return F.size(F.filter(above, lambda x: x < F.col(f"_level_{c}")))
-
-    curve = numbered.select(*rows.columns, "_row", hilbert_index([level(c) for c in dimensions], bits).alias("_curve"))
+    bounds = numbered.agg(F.lit(0), *[F.percentile_approx(f"value_{i}", cuts, 10_000).alias(f"value_{i}") for i in numeric]).first()
+    levels = numbered
+    for i in range(len(dimensions)):
+        if i in numeric:
+            own, above = F.col(f"value_{i}"), F.array(*[F.lit(x) for x in sorted(set(bounds[f"value_{i}"] or [0.0]))])
+            levels = levels.withColumn(f"level_{i}", F.aggregate(above, F.lit(0), lambda n, x: n + (x < own).cast("int")))
+        else:
+            texts = _text_levels(numbered, f"value_{i}", bits).withColumnsRenamed({"value": f"text_{i}", "level": f"level_{i}"})
+            levels = levels.join(texts, F.col(f"value_{i}").eqNullSafe(F.col(f"text_{i}")))
+
+    curve = levels.select("row", "number", hilbert_index([F.col(f"level_{i}") for i in range(len(dimensions))], bits).alias("curve"))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = curve.repartitionByRange(tasks, "_curve", "_row").sortWithinPartitions("_curve", "_row")
+    ordered = curve.repartitionByRange(tasks, "curve", "number").sortWithinPartitions("curve", "number")
     # The lower 33 bits of a generated id count the rows of its partition, in the order just made.
     number = F.monotonically_increasing_id()
     ordered = stored(ordered.select(
-        *rows.columns, F.shiftright(number, 33).alias("_part"), number.bitwiseAND((1 << 33) - 1).alias("_at")), "shard-order")
+        "row", F.shiftright(number, 33).alias("part"), number.bitwiseAND((1 << 33) - 1).alias("at")), "shard-order")
 
     # One row for each task, so one small window.
-    parts = ordered.groupBy("_part").agg(F.count("*").alias("n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = parts.select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"), F.sum("n").over(everything).alias("_total"))
-    placed = ordered.join(F.broadcast(parts), "_part").withColumn("_position", F.col("_before") + F.col("_at"))
-    placed = placed.withColumn("shard", F.expr(f"cast(_position * {shards} div _total as int)"))
-    slot = F.expr(f"_position - (shard * _total + {shards - 1}) div {shards}")
-    return placed.select(*rows.columns, "shard", slot.alias("slot"))
+    parts = ordered.groupBy("part").agg(F.count("*").alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(everything).alias("total"))
+    placed = ordered.join(F.broadcast(parts), "part").withColumn("position", F.col("before") + F.col("at"))
+    placed = placed.withColumn("shard", F.expr(f"cast(position * {shards} div total as int)"))
+    slot = F.expr(f"position - (shard * total + {shards - 1}) div {shards}")
+    return placed.select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str, tasks_per_shard: int = 8) -> None:

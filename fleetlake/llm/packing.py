@@ -20,6 +20,8 @@ SEQUENCE_TOKENS = 2048
 #: Pieces packed together. More fill sequences hardly better; one task holds this many lengths, not texts.
 GROUP_PIECES = 50_000
 CACHED_WORDS, LONG_WORD = 400_000, 64
+#: What packing adds to a document's own columns, and uses on the way.
+PIECE_COLUMNS = {"piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset", "_cut", "_row", "_group"}
 
 #: Latin letters, then ASCII punctuation: two pre-tokens that the tokenizer treats apart.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([!-/:-@\[-`{-~]*)")
@@ -131,7 +133,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", size:
     """``docs`` without their text, one row for each piece: ``piece``, ``start``, ``length``, ``ids_crc32``, and ``ids`` if asked for.
 
     A document is its token ids and then id 0. Only documents longer than ``size`` are cut. A NULL or
-    empty text is the final 0 alone.
+    empty text is the final 0 alone. Columns of ``docs`` with names that pieces or ``pack`` need are left out.
     """
     fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
     fields += [("ids", pa.binary())] * keep_ids
@@ -152,7 +154,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", size:
             rows = pa.StructArray.from_arrays(columns, names=[name for name, _ in fields])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in PIECE_COLUMNS]
     return docs.select(*rest, F.explode(cut.asNondeterministic()(F.col(text))).alias("_cut")).select(*rest, "_cut.*")
 
 

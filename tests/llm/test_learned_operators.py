@@ -175,3 +175,17 @@ def test_every_passage_shapes_the_latent_space(spark):
         matrix.append([(passage == word).sum() * weights[word] / length for word in words])
     scaled = projection[rows[words]] / weights[words, None]
     np.testing.assert_allclose(scaled @ scaled.T @ (np.array(matrix).T @ np.array(matrix)), np.eye(len(words)), atol=0.01)
+
+
+def test_scripts_without_spaces_and_short_items(spark, sf):
+    signs, pick = [chr(0x4E00 + 37 * i) for i in range(300)], random.Random(5)
+    items = [(i, "".join(pick.choices(signs, k=pick.randrange(12, 25))) + "。") for i in range(60)] + [(100, "The"), (101, "Yes. It is")]
+    docs = table(spark, sf, "documents").select("doc_id", "text")
+    copies = [(-1 - i, "x " + "".join(pick.choices(signs, k=30)) + items[i][1] + "".join(pick.choices(signs, k=30))) for i in range(20)]
+    copies += [(-100, "First line\nthe\nlast line"), (-101, "He said: no.\nyes! It is."), (-102, "the yes it is")]
+    rows = docs.union(spark.createDataFrame(copies, docs.schema))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.with_leaks(rows, benchmark).filter("size(leaks) > 0").select("doc_id", "leaks.item_id").collect()
+    alone = {r.doc_id: [100] for r in rows.collect() if any(re.findall("[a-z0-9]+", s.lower()) == ["the"] for s in re.split("[.?!\n]", r.text or ""))}
+    assert 0 < len(alone) < docs.count() / 5
+    assert {r.doc_id: r.item_id for r in found} == {**{-1 - i: [i] for i in range(20)}, **alone, -101: [101]}

@@ -49,3 +49,13 @@ def test_chat_text_reads_back(spark):
         learned = "".join(s.text for s in rows[conv].segments if s.learned)
         assert learned.replace("&lt;|", "<|").replace("&amp;", "&") == "".join(t[3] for t in own if t[2] == "assistant")
     assert rows[1].formatted.count("<|end|>") == 4  # neighbours of one role share a block
+
+
+def test_long_common_beginnings_prune_as_well(spark):
+    """Sources that begin alike, with column names that the operator uses itself."""
+    rows = spark.range(4800).selectExpr(
+        "id", "concat('https://example.org/', id % 10) as `a.b`", "id % 7 as number", "'x' as shard", "'y' as row", "id as curve")
+    found = hilbert.with_shard(rows, ["a.b", "number"])
+    assert found.columns == ["id", "a.b", "number", "row", "curve", "shard", "slot"]
+    spread = found.groupBy("`a.b`").agg(F.count_distinct("shard").alias("n")).toPandas()
+    assert len(spread) == 10 and spread.n.mean() < 9

@@ -192,3 +192,10 @@ def test_tightest_sequence_equals_a_search_of_all():
             room.remove(min(fits))
         room.append(100 - offset - length)
     assert len(set(sequences)) == len(room)
+
+
+def test_packing_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, "s", "x", 7)], "doc_id long, text string, length int, `a.b` string, ids string, offset int")
+    packed = packing.pack(packing.token_pieces(docs, packing.word_tokenizer(), keep_ids=True)).first()
+    assert (packed.doc_id, packed["a.b"], packed.length, packed.offset, len(packed.ids)) == (1, "s", 3, 0, 12)
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 1
