@@ -83,8 +83,8 @@ def segment_ingest(events: DataFrame, target: str) -> DataFrame:
         event_time.alias("event_time"), "user_id", "type",
         F.col("payload.ref").alias("ref"), F.col("payload.val").alias("val"), F.col("payload.ok").alias("ok"),
     ).withColumn("segment_day", F.to_date("event_time"))
-    rows.write.mode("errorifexists").partitionBy("segment_day").parquet(target)
-    back = events.sparkSession.read.parquet(target)
+    rows.repartitionByRange("segment_day", "event_time").write.mode("errorifexists").partitionBy("segment_day").parquet(target)
+    back = events.sparkSession.read.schema(rows.schema).parquet(target)
     return back.select("event_time", "user_id", "type", "ref", "val", "ok", "segment_day")
 
 
@@ -207,7 +207,7 @@ def time_partitioned_write(readings: DataFrame, target: str, partitions: int | N
     keys = ["month", "device_id", "sensor_id", "reading_time"]
     laid = readings.withColumn("month", month_of("reading_time")).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid.write.mode("errorifexists").partitionBy("month").parquet(target)
-    back = spark.read.parquet(target)
+    back = spark.read.schema(laid.schema).parquet(target)
     return back.groupBy("month").agg(
         F.count(F.lit(1)).alias("row_count"), F.min("reading_time").alias("min_time"),
         F.max("reading_time").alias("max_time"),
@@ -226,8 +226,10 @@ def shard_of(c: str, n: int) -> F.Column:
     return F.pmod(F.conv(F.substring(F.md5(F.col(c)), 1, 8), 16, 10).cast("long"), F.lit(n)).cast("int")
 
 
-#: Tasks that write one shard.
-SHARD_TASKS = 8
+#: Rows that one task writes to a shard.
+SHARD_TASK_ROWS = 5_000_000
+#: Columns of stored sensor data.
+SHARDED = "id long, sensor_id string, timestamp timestamp, value double, shard int"
 
 
 def sensor_shard_load(readings: DataFrame, target: str, shards: int = 32, partitions: int | None = None) -> DataFrame:
@@ -244,16 +246,20 @@ def sensor_shard_load(readings: DataFrame, target: str, shards: int = 32, partit
     rows = numbered.select(
         F.col("id").cast("long").alias("id"), "sensor_id", "timestamp", "value", shard_of("sensor_id", shards).alias("shard")
     )
-    # Several tasks write each shard, so none holds a whole one.
-    part = F.pmod(F.xxhash64("id"), F.lit(SHARD_TASKS)).alias("_part")
-    rows = rows.select("*", part).repartition(shards * SHARD_TASKS, "shard", "_part").drop("_part")
-    rows.write.mode("errorifexists").partitionBy("shard").parquet(target)
-    back = readings.sparkSession.read.parquet(target)
+    # Ids without gaps cut every shard into parts of bounded size, however many rows there are.
+    part = F.expr(f"id div {SHARD_TASK_ROWS * shards}")
+    rows.repartition("shard", part).write.mode("errorifexists").partitionBy("shard").parquet(target)
+    back = read_shards(readings.sparkSession, target)
     per = back.groupBy("shard").agg(F.count(F.lit(1)).alias("row_count"))
     total = back.count()
     return per.select(F.col("shard").cast("int"), "row_count", (F.col("row_count") / F.lit(float(max(total, 1)))).alias("share"))
 
 
+def read_shards(spark: SparkSession, target: str) -> DataFrame:
+    """Sensor data that ``sensor_shard_load`` wrote."""
+    return spark.read.schema(SHARDED).parquet(target)
+
+
 SENSOR_SHARD_LOAD_SQL = """
 SELECT CAST(CAST(('0x' || substr(md5(sensor_id), 1, 8)) AS UBIGINT) % 32 AS INTEGER) AS shard, count(*) AS row_count,
        count(*) / (SELECT count(*) FROM sensor_readings) AS share
@@ -277,7 +283,7 @@ def shard_distribution_job(spark: SparkSession, root: str, shards: int = 32) ->
     """Load the readings into shards and report on the stored table."""
     target = new_work_dir(spark, "shard_distribution")
     sensor_shard_load(read_table(spark, root, "sensor_readings"), target, shards)
-    return shard_distribution(spark.read.parquet(target), shards)
+    return shard_distribution(read_shards(spark, target), shards)
 
 
 SHARD_DISTRIBUTION_SQL = """

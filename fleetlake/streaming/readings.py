@@ -57,7 +57,7 @@ def stream_daily_rollup(
 
 def merged_rollup(spark: SparkSession, partials: str) -> DataFrame:
     """The rollup served from the per-batch partials: one partial aggregation over them."""
-    parts = spark.read.parquet(partials)
+    parts = spark.read.schema("device_id string, day date, reading_count long, value_sum double").parquet(partials)
     return parts.groupBy("device_id", "day").agg(
         F.sum("reading_count").cast("long").alias("reading_count"),
         F.sum("value_sum").alias("value_sum"),

@@ -15,32 +15,38 @@ SIGNAL_SCHEMAS = {"traces": SPANS, "metrics": COUNTER_SAMPLES, "logs": REQUEST_L
 # Where each signal goes by default; traces also go to the debugging store.
 DEFAULT_ROUTES = {"traces": ("trace_store", "debug_store"), "metrics": ("metric_store",), "logs": ("log_store",)}
 
+# Spans that were counted, and the counts of each day up to its last batch.
+STORED_SPANS = "span_id string, service string, is_error boolean, w struct<start:timestamp,end:timestamp>, day date, batch_id long"
+COUNTS = "last_batch long, service string, w struct<start:timestamp,end:timestamp>, request_count long, error_count long, day date"
+
 
 def stream_counters(
     spark: SparkSession, landing: str, table: str, checkpoint: str, every: int = 60, limit: BatchLimit | None = None,
 ) -> DataFrame:
     """Requests and errors per service and epoch-aligned window of ``every`` seconds.
 
-    Each micro-batch adds its distinct spans to ``<table>/spans``, laid out by day, and then counts the days it touched anew
-    into ``<table>/counts``. A span delivered again, however much later, falls on the same day and counts once. No span is
-    too late, a replayed batch changes nothing, and the stream keeps no state that could grow.
+    Each micro-batch adds its distinct spans to ``<table>/spans``, laid out by day. Once the run has caught up, every day with
+    batches that ``<table>/counts`` has not seen is counted anew, once. A span delivered again, however much later, falls on
+    the same day and counts once. No span is too late, a replayed batch changes nothing, and the stream keeps no state.
     """
     spans = file_stream(spark, landing, SPANS, limit=limit or BatchLimit(files=1))
     window = F.window("start_time", f"{int(every)} seconds")
     spans = spans.select("span_id", "service", "is_error", window.alias("w")).withColumn("day", F.to_date("w.start"))
 
-    def count_days(batch: DataFrame, batch_id: int) -> None:
+    def add_spans(batch: DataFrame, batch_id: int) -> None:
         write_batch_part(batch.dropDuplicates(["span_id"]), batch_id, f"{table}/spans", "day")
-        stored = spark.read.parquet(f"{table}/spans")
-        # A batch touches few days; their list selects the folders to read.
-        days = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
-        counts = stored.where(F.col("day").isin(days)).dropDuplicates(["span_id"]).groupBy("day", "service", "w").agg(
-            F.count(F.lit(1)).alias("request_count"), F.count_if("is_error").alias("error_count")
-        )
-        replace_partitions(counts, f"{table}/counts", "day")
 
-    run_until_caught_up(spans.writeStream.foreachBatch(count_days), checkpoint)
-    return spark.read.parquet(f"{table}/counts").select(
+    run_until_caught_up(spans.writeStream.foreachBatch(add_spans), checkpoint)
+    stored = spark.read.schema(STORED_SPANS).parquet(f"{table}/spans")
+    spark.createDataFrame([], COUNTS).write.mode("append").partitionBy("day").parquet(f"{table}/counts")
+    counted = spark.read.schema(COUNTS).parquet(f"{table}/counts")
+    newest = stored.groupBy("day").agg(F.max("batch_id").alias("last_batch"))
+    days = [r["day"] for r in newest.join(counted, ["day", "last_batch"], "left_anti").collect()]
+    of_day = stored.where(F.col("day").isin(days)).join(F.broadcast(newest), "day")  # one row for each day
+    counts = of_day.groupBy("day", "last_batch", "service", "w", "span_id").agg(F.any_value("is_error").alias("is_error")).groupBy(
+        "day", "last_batch", "service", "w").agg(F.count(F.lit(1)).alias("request_count"), F.count_if("is_error").alias("error_count"))
+    replace_partitions(counts, f"{table}/counts", "day")
+    return spark.read.schema(COUNTS).parquet(f"{table}/counts").select(
         "service", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "request_count", "error_count"
     )
 
