@@ -75,7 +75,7 @@ def certain_spans(text: str) -> list[Span]:
 _WORD_EMAIL = re.compile(
     r"[\w.+-]{1,64}(?:@| ?[(\[{]at[)\]}] ?| at )[\w-]{1,63}(?:(?:\.| ?[(\[{]dot[)\]}] ?| dot )[\w-]{1,63}){1,6}")
 _IPV6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
-_DIGIT_RUN = re.compile(r"(?<!\w)[0-9](?:[ .-]?[0-9]){11,}+(?!\w)")
+_DIGIT_RUN = re.compile(r"(?<!\w)[0-9](?:[ .-]?[0-9]){11,}+")
 _DIGIT_GROUP = re.compile(r"[0-9]+")
 _LOCAL_PHONE = re.compile(r"(?<![\w.+-])(?:\([0-9]{1,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?![\w-])(?!\.[0-9])")
 
@@ -86,6 +86,8 @@ def candidates(text: str) -> list[Span]:
     found += [("ip", m.start(), m.end()) for m in _IPV6.finditer(text)]
     found += [("ip", m.start(), m.end()) for m in _IP.finditer(text)]
     for run in _DIGIT_RUN.finditer(text):
+        if text[run.end() : run.end() + 1].isalnum() or text.startswith("_", run.end()):
+            continue  # tested here, as the pattern would start again at each of the run's numbers
         groups = [(m.start(), m.end()) for m in _DIGIT_GROUP.finditer(text, run.start(), run.end())]
         for i, (start, _) in enumerate(groups):  # whole groups of digits that together are as long as a card
             n = 0

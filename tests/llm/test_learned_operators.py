@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,14 @@ def test_certain_spans_equal_plain_patterns(spark, sf):
         assert pii.certain_spans(text) == plain_spans(text)
 
 
+def test_long_rows_of_numbers_take_linear_time():
+    row = " ".join(map(str, range(10, 99))) + " "
+    began = time.perf_counter()
+    assert not [s for s in pii.candidates(row * 4000 + "16th") if s[0] == "card"]  # about a million characters
+    assert time.perf_counter() - began < 30
+    assert [s for s in pii.candidates("4111 1111 1111 1111") if s[0] == "card"] and not [s for s in pii.candidates("4111 1111 1111 1111x") if s[0] == "card"]
+
+
 def test_candidate_selection_holds_on_new_candidates(span_model):
     rows = pii.labelled_candidates(3000, seed=99)
     scores = span_model.scores(np.array([pii.features(t, s) for t, s, _ in rows], float))
