@@ -55,13 +55,24 @@ def _within(by: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(PART, *by).orderBy("_own", *order)
 
 
-def _running(aggregate, df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str], partitions: int | None, suffix: str) -> DataFrame:
-    """A running aggregate whose value over several ranges is that of its values in each."""
+def _running(
+    aggregate, df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str], partitions: int | None, suffix: str,
+    whole: str | None = None,
+) -> DataFrame:
+    """A running aggregate whose value over several ranges is that of its values in each.
+
+    ``whole`` is the suffix of further columns with the aggregate over all rows of ``by``.
+    """
     ranged = cut_ranges(df, by, order, partitions)
     totals = ranged.groupBy(PART, *by).agg(*[aggregate(c).alias(f"_v_{c}") for c in cols])
-    carry = totals.select(PART, *by, *[aggregate(f"_v_{c}").over(_earlier(by)).alias(f"_v_{c}") for c in cols])
+    carry = totals.select(
+        PART, *by, *[aggregate(f"_v_{c}").over(_earlier(by)).alias(f"_v_{c}") for c in cols],
+        *[aggregate(f"_v_{c}").over(Window.partitionBy(*by)).alias(f"_w_{c}") for c in cols if whole],
+    )
     upto = _within(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _add(df, _after_carry(ranged, carry, cols), [aggregate(f"_v_{c}").over(upto).alias(f"{c}{suffix}") for c in cols])
+    new = [aggregate(f"_v_{c}").over(upto).alias(f"{c}{suffix}") for c in cols]
+    new += [F.first(f"_w_{c}").over(upto).alias(f"{c}{whole}") for c in cols if whole]
+    return _add(df, _after_carry(ranged, carry, cols), new)
 
 
 def running_sums(
@@ -71,9 +82,13 @@ def running_sums(
     cols: Sequence[str],
     partitions: int | None = None,
     suffix: str = "_cum",
+    whole: str | None = None,
 ) -> DataFrame:
-    """Add ``<col><suffix>``: the inclusive running sum of each col within ``by``, in ``order``."""
-    return _running(F.sum, df, by, order, cols, partitions, suffix)
+    """Add ``<col><suffix>``: the inclusive running sum of each col within ``by``, in ``order``.
+
+    With ``whole``, also add ``<col><whole>``: the sum over all rows of ``by``.
+    """
+    return _running(F.sum, df, by, order, cols, partitions, suffix, whole)
 
 
 def running_minima(

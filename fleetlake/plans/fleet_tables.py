@@ -261,12 +261,11 @@ def rank_readings(readings: DataFrame, partitions: int | None = None) -> DataFra
     """
     vals = readings.where(F.col("reading_value").isNotNull())
     counts = vals.groupBy("device_id", "reading_value").agg(F.count(F.lit(1)).alias("k"))
-    cum = running_sums(counts, ["device_id"], ["reading_value"], ["k"], partitions)
-    totals = counts.groupBy("device_id").agg(F.sum("k").alias("total"))
-    ranks = cum.join(totals, "device_id").select(
+    cum = running_sums(counts, ["device_id"], ["reading_value"], ["k"], partitions, whole="_total")
+    ranks = cum.select(
         "device_id",
         "reading_value",
-        (F.col("total") - F.col("k_cum") + 1).cast("int").alias("max_rank"),
+        (F.col("k_total") - F.col("k_cum") + 1).cast("int").alias("max_rank"),
         (F.col("k_cum") - F.col("k") + 1).cast("int").alias("min_rank"),
     )
     return vals.select("reading_id", "device_id", "reading_value").join(

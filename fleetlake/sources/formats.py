@@ -117,14 +117,18 @@ def to_text_points(
     return df.where(field_text != "").select(line.alias("line"))
 
 
-# A sign separates unless a backslash escapes it, so the backslashes before it come in pairs.
-_PAIRS = r"(?<=(?<!\\)(?:\\\\){0,100})"
-_SPACE, _COMMA, _EQ = (_PAIRS + sign for sign in " ,=")
+def parts_between(text: Column, sign: str) -> Column:
+    """``text`` cut at every ``sign`` that no backslash escapes. Each part is matched from its start, escaped pairs first."""
+    # The sign added at the end closes the last part, so a backslash there escapes nothing.
+    part = rf"(?s)\G((?:\\.(?!\z)|\\(?=.\z)|[^\\{sign}])*+){sign}"
+    return F.regexp_extract_all(F.concat(text, F.lit(sign)), F.lit(part), 1)
 
 
 def kv(pair: Column) -> Column:
-    """``key=value`` split at the first unescaped equals sign."""
-    return F.split(pair, _EQ, 2)
+    """``key=value`` split at the first unescaped equals sign; the pair alone where there is none."""
+    key = r"(?s)^((?:\\.|[^\\=])*+)="
+    both = F.array(F.regexp_extract(pair, key, 1), F.regexp_extract(pair, f"{key}(.*)$", 2))
+    return F.when(pair.rlike(key), both).otherwise(F.array(pair))
 
 
 def parse_points(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -135,9 +139,9 @@ def parse_points(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataF
     ``rejects``: lines without a measurement, without a field set, or without a numeric
     time, with the reason.
     """
-    parts = F.split(F.col(line), _SPACE)
-    head = F.split(parts[0], _COMMA)
-    fields = F.split(F.try_element_at(parts, F.lit(2)), _COMMA)
+    parts = parts_between(F.col(line), " ")
+    head = parts_between(parts[0], ",")
+    fields = parts_between(F.try_element_at(parts, F.lit(2)), ",")
     raw_time = F.try_element_at(parts, F.lit(3))
     parsed = lines.select(
         F.col(line).alias("line"),

@@ -44,7 +44,7 @@ def test_only_one_whole_json_value_counts(spark):
 
 
 def test_points_keep_rows_with_null_tags_and_backslashes(spark):
-    tags = [("a\\", "b"), (None, "x, =y"), ("\\\\,", None), (None, None)]
+    tags = [("a\\", "b"), (None, "x, =y"), ("\\\\,", None), (None, None), ("\\" * 300, "\\" * 301 + " ,"), ("a\n b", "=")]
     rows = spark.createDataFrame([(*t, float(i), dt.datetime(2024, 1, 1, tzinfo=dt.UTC)) for i, t in enumerate(tags)], "p string, q string, v double, t timestamp")
     points, rejects = formats.parse_points(formats.to_points(rows, "m", ["p", "q"], "v", "t"))
     assert rejects.count() == 0

@@ -31,6 +31,8 @@ def test_match_plain_windows(spark):
     ]
     for found, plain in cases:
         assert rows_of(found) == rows_of(rows.select("*", plain.alias("x")))
+    summed = ordering.running_sums(rows, ["k"], ["t"], ["v"], 7, whole="_all")
+    assert rows_of(summed) == rows_of(rows.select("*", F.sum("v").over(upto).alias("x"), F.sum("v").over(Window.partitionBy("k")).alias("y")))
     assert ordering.positions(rows.limit(0), ["t"]).count() == 0
 
 

@@ -112,19 +112,18 @@ def test_counters_count_each_span_once_and_keep_late_spans(spark):
     }
 
 
-def test_idle_cards_keep_only_their_last_time(spark):
+def test_late_transactions_of_a_card_are_returned(spark):
     base = tempfile.mkdtemp(prefix="cards-")
     schema = "TransactionID long, card1 long, TransactionDT long, TransactionAmt double"
-    # Card 1 pays once; card 2 goes on for days; card 1 then returns.
-    for rows in ([(1, 1, 100, 5.0)], [(2, 2, 200, 1.0)], [(3, 2, 300_000, 1.0)], [(4, 2, 300_001, 1.0)], [(5, 2, 300_002, 1.0)]):
+    # Card 2 goes on for days. Then come a second transaction of card 1, one of card 2 from before all others, and one from between.
+    late = 10 * 86400
+    for rows in ([(1, 1, 100, 5.0)], [(2, 2, late, 1.0)], [(3, 2, late + 60, 3.0)], [(4, 1, 110, 1.0)], [(5, 2, 50, 1.0)], [(6, 2, late + 50, 1.0)]):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
         stream = file_stream(spark, f"{base}/landing", spark.createDataFrame([], schema).schema, limit=BatchLimit(files=1))
-        out = with_card_velocity(stream, ["TransactionID", "card1"], lateness="1 hour")
+        out = with_card_velocity(stream, ["TransactionID", "card1"])
         run_until_caught_up(out.writeStream.format("parquet"), f"{base}/ck", f"{base}/out")
-    state = spark.read.format("statestore").load(f"{base}/ck").select("key.*", "value.*").toPandas().astype(str)
-    idle = state[state.iloc[:, 0] == "1"].to_string()
-    assert "100" in idle and "5.0" not in idle, state.to_string()
-    assert spark.read.parquet(f"{base}/out").count() == 5
+    found = {r.TransactionID: (r.tx_count_1h, r.mean_amt_24h, r.seconds_since_last) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert found == {1: (0, None, None), 2: (0, None, None), 3: (1, 1.0, 60), 4: (1, 5.0, 10), 5: (0, None, None), 6: (1, 1.0, 50)}
 
 
 def test_malformed_csv_fails_the_load(spark, tmp_path):
@@ -155,8 +154,8 @@ def test_velocity_from_state_matches_the_worked_example():
     card = pd.DataFrame({"TransactionID": [1, 2, 3], "TransactionDT": [0, 3600, 200000],
                          "TransactionAmt": [10.0, 20.0, 30.0]})
     empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    whole, _ = velocity_rows(card, *empty, None)
-    first, state = velocity_rows(card.iloc[:2], *empty, None)
+    whole, _ = velocity_rows(card, *empty)
+    first, state = velocity_rows(card.iloc[:2], *empty)
     second, _ = velocity_rows(card.iloc[2:], *state)
     for out in (whole, pd.concat([first, second], ignore_index=True)):
         assert out["tx_count_1h"].tolist() == [0, 1, 0]
@@ -166,10 +165,9 @@ def test_velocity_from_state_matches_the_worked_example():
         assert pd.isna(out["mean_amt_24h"].iloc[2])
 
 
-def test_velocity_state_keeps_one_day_of_seconds_and_the_last_time():
+def test_velocity_state_keeps_one_day_of_seconds():
     card = pd.DataFrame({"TransactionID": [1, 2, 3, 4], "TransactionDT": [0, 5, 5, 100000],
                          "TransactionAmt": [1.0, 2.0, 3.0, 4.0]})
-    out, (secs, counts, sums, last) = velocity_rows(card, np.empty(0, np.int64), np.empty(0, np.int64),
-                                                    np.empty(0), None)
+    out, (secs, counts, sums) = velocity_rows(card, np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     assert out["seconds_since_last"].tolist()[1:] == [5, 0, 99995]
-    assert secs.tolist() == [100000] and counts.tolist() == [1] and sums.tolist() == [4.0] and last == 100000
+    assert secs.tolist() == [100000] and counts.tolist() == [1] and sums.tolist() == [4.0]
