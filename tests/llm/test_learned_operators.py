@@ -85,6 +85,30 @@ def test_main_text_of_a_page(spark):
     assert (found[1], found[2], found[3]) == ("", "", "") and found[4] == ("long text " * 50_000).strip()
 
 
+def test_main_text_where_names_mislead(spark):
+    tree = html_text.train_block_tree(spark)
+    long = " ".join(["word"] * 45)
+    body = f"<h1>A title</h1><p>{long}</p><p>{long}</p>"
+    rest = "<nav><a href='/'>Home</a></nav>", "<div class='sidebar'><p>More to read here.</p></div><footer>Imprint</footer>"
+    for page in (
+        f"<article><div class='entry-header'><h1>A title</h1></div><p>{long}</p><p>{long}</p></article>",
+        f"<div class='content-with-sidebar'>{body}</div>",
+        f"<div class='page sidebar-right'>{body}</div>",
+        f"<div>{body}</div>",
+        f"<main>{body}</main><a href='/b'><div>Another story of some length that you may like to read next</div><p>By someone</p></a>",
+    ):
+        assert html_text.main_text(page.join(rest), tree) == f"A title\n{long}\n{long}", page
+    # An anchor without a target, a link left open and one closed too early are no reason to drop text.
+    odd = "<article><p><a name=top>Short text.<p><a href=/x>Link</a> and text.<a href=/y><div>Linked</a> not linked at all, this part.</div><p>Last.</article>"
+    assert html_text.main_text(odd, tree).endswith("Last.") and html_text.main_text(odd, tree).startswith("Short text.\nLink and text.")
+    # Inside an article, text that is no link stays whatever its length and neighbours.
+    sizes = [(words, links) for words in (0, 1, 5, 12, 30, 36, 60) for links in (0, 0.3, 1)]
+    inside = [(words, 0.1, *before, *after, 1, 0, 0) for words, links in sizes[3::3] for before in sizes for after in sizes]
+    assert (tree.predict(np.array(inside)) > 0.5).all()
+    # Columns 0 and 1 describe the block, 2 to 5 its neighbours.
+    assert 0 in tree.feature and set(tree.feature) & {2, 3, 4, 5}
+
+
 def test_block_tree_on_new_layouts(spark):
     tree = html_text.train_block_tree(spark)
     rows = html_text.labelled_blocks(200, seed=123)
