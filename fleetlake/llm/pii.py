@@ -151,8 +151,11 @@ def labelled_candidates(n: int = TRAINING_SPANS, seed: int = 11) -> list[tuple[s
         ("card", ("amex", ""), lambda: card(15)),
         ("phone", ("call", "tel", "phone:", "fax", ""), lambda: f"({number(3)}) 555-{number(4)}"),
         ("phone", ("call", "tel.", "mobile"), lambda: f"0{number(3)} {number(3)} {number(4)}"),
-        ("phone", ("call", "phone", ""), lambda: f"{number(3)}-555-{number(4)}"),
+        ("phone", ("call", "phone", "mobile"), lambda: f"{number(3)}-{number(3)}-{number(4)}"),
     ]
+    # Rows of numbers may look like a phone number, so only the words before one tell; hardware addresses resemble IPv6.
+    numbers = lambda gap: gap.join(number(r.randint(2, 5)) for _ in range(r.randint(2, 6)))
+    hardware = lambda: r.choice(":-").join(f"{r.randrange(256):02x}" for _ in range(r.choice((6, 6, 8))))
     bad = [
         ("order", lambda: number(r.randint(13, 19))), ("", lambda: spaced(number(16))), ("version", lambda: ".".join(number(r.randint(1, 3)) for _ in range(r.randint(4, 5)))),
         ("", lambda: f"20{number(2)}-{number(2)}-{number(2)}"), ("on", lambda: f"{number(2)}/{number(2)}/20{number(2)}"),
@@ -160,6 +163,8 @@ def labelled_candidates(n: int = TRAINING_SPANS, seed: int = 11) -> list[tuple[s
         ("isbn", lambda: f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}"), ("", lambda: f"{word()} at {word()}. {word()}"), ("", lambda: f"{number(3)} {number(3)}"),
         ("", lambda: f"{number(3)} {number(3)} {number(3)}"), ("score", lambda: f"{number(2)} - {number(2)}"), ("look", lambda: f"{word()} at {word()}.{word()}"),
         ("", lambda: f"{number(4)} {number(4)}"), ("id", lambda: f"{number(4)}-{number(4)}-{number(4)}"),
+        ("", lambda: numbers("-")), ("", lambda: numbers(" ")), ("lines", lambda: numbers(r.choice(" ./-"))), ("", lambda: f"{number(3)}-{number(3)}-{number(4)}"),
+        ("", hardware), ("device", hardware), ("address", hardware),
     ]
     rows: list[tuple[str, Span, int]] = []
     while len(rows) < n:

@@ -57,6 +57,20 @@ def test_candidate_selection_holds_on_new_candidates(span_model):
     assert label[chosen].mean() > 0.97 and chosen[label == 1].mean() > 0.9
 
 
+def test_sentences_written_by_hand(span_model):
+    # Made-up addresses and numbers.
+    for text in (
+        "Lines 100-200-3000 of the file are empty.", "The coordinates 52 5200 13 4050 point to a square.", "Its hardware address is 12:34:56:78:9a:bc.",
+        "Sizes 10 20 30 40 50 fit.", "It took 12:30:45 hours, from 2019-05-01 to 2020-06-30.", "Chapters 12-14 and 100-120, score 21-19.", "See 10.1000/182 and 3.14159 26535.",
+    ):
+        assert pii.redacted(text, span_model) == text
+    for text, clean in (
+        ("Please call 212-555-0143 after six.", "Please call [phone] after six."), ("Our office: (212) 555-0143, ask for Kim.", "Our office: [phone], ask for Kim."),
+        ("Send it to kim [at] example [dot] com today.", "Send it to [email] today."), ("Server 2001:db8::8a2e:370:7334 is down.", "Server [ip] is down."),
+    ):
+        assert pii.redacted(text, span_model) == clean
+
+
 def test_redaction_replaces_found_data_only(spark, span_model):
     # Made-up addresses and numbers.
     rows = [(1, "Write to a.b@mail.example.com or call (212) 555-0143 today", 9), (2, "Version 2.0 of 2024-01-05", None), (3, None, None), (4, "", 0),
