@@ -46,7 +46,8 @@ def iot_load(spark: SparkSession, root: str, target: str) -> DataFrame:
 
     Rows missing a required field go to ``target/quarantine`` with the table name and
     the first failed column, as JSON text of the row. Readings are appended partitioned
-    by month of reading_time. Counts come from one aggregate over each input.
+    by month of reading_time, each task writing one range of time and so few files.
+    Counts come from one aggregate over each input.
     """
     reports = []
     for name in FLEET_TABLES:
@@ -55,9 +56,8 @@ def iot_load(spark: SparkSession, root: str, target: str) -> DataFrame:
         tagged = df.withColumn("_failed", failed)
         good = tagged.where(F.col("_failed").isNull()).drop("_failed")
         if name == "sensor_readings":
-            good.withColumn("month", month_of("reading_time")).write.mode("append").partitionBy("month").parquet(
-                f"{target}/{name}"
-            )
+            laid = good.withColumn("month", month_of("reading_time")).repartitionByRange("month", "reading_time")
+            laid.write.mode("append").partitionBy("month").parquet(f"{target}/{name}")
         else:
             good.write.mode("append").parquet(f"{target}/{name}")
         bad = tagged.where(F.col("_failed").isNotNull())
