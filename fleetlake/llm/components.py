@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from fleetlake.llm.texts import stored
 
 
+#: A key is hot if it has more than this part of all rows. So there are fewer hot keys than its inverse, however large the table is.
+HOT_SHARE = 0.001
+
+
+def look_up(rows: DataFrame, keyed: DataFrame, key: str, value: str, total: int, deal: str) -> DataFrame:
+    """``rows`` with the ``value`` that ``keyed`` has for their ``key``, without a task that gets all rows of a hot key.
+
+    ``keyed`` has each key of ``rows`` once, with ``n``, its number of rows; these add up to ``total`` at most. Hot keys are
+    broadcast, fewer than a thousand of them. Their rows already have a value then, so they are dealt out by the column ``deal``.
+    """
+    entry, hot = F.struct(F.col(value).alias("value")), F.col("n") > total * HOT_SHARE
+    often = keyed.where(hot).select(F.col(key).alias("_often"), entry.alias("_of_often"))
+    rest = keyed.where(~hot).select(F.col(key).alias("_rest"), entry.alias("_of_rest"))
+    marked = rows.join(F.broadcast(often), F.col(key) == F.col("_often"), "left")
+    place = F.when(F.col("_often").isNull(), F.col(key)).otherwise(F.xxhash64(deal))
+    found = marked.withColumn("_place", place).join(rest, F.col("_place") == F.col("_rest"), "left")
+    return found.select(*rows.columns, F.coalesce("_of_often", "_of_rest")["value"].alias(value))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b: long): the smallest node that it reaches.
 
@@ -20,12 +39,13 @@ def components(links: DataFrame) -> DataFrame:
     state = _fingerprint(links)
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("m"))
-        large = both.join(least, both.a == least.node).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        ends = 2 * state[0]
+        least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("a", "m"))
+        large = look_up(both.filter("b > a"), least, "a", "m", ends, deal="b").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = _oriented(large)
-        least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-        small = large.join(least, large.a == least.node).select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            least.select("node", "m"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = look_up(large, least, "a", "m", ends, deal="b").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            least.select("a", "m"))
         links = stored(_oriented(small), "links")
         now = _fingerprint(links)
         if now == state:

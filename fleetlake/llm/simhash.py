@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.components import components
+from fleetlake.llm.components import components, look_up
 from fleetlake.llm.texts import stored, table, utf8
 
 #: Fingerprints compared in one group. Anchors that hold more are cut into blocks, and every pair of blocks is compared.
@@ -166,14 +166,15 @@ def with_component(prints: DataFrame, doc_id: str = "doc_id", max_bits: int = 3)
     """
     rows = stored(prints.withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
     first = F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col("_row").alias("row")))
-    distinct = stored(rows.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
+    distinct = stored(rows.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
+    total, different = distinct.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     roots = components(fingerprint_links(distinct, max_bits))
     linked = distinct.join(roots, distinct.fingerprint == roots.node).select("fingerprint", "root", "first")
-    firsts = linked.groupBy("root").agg(F.min("first").alias("reached"))
-    reached = linked.join(firsts, "root").select("fingerprint", "reached")
-    classes = distinct.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "first").alias("_first"))
-    return rows.join(classes, "fingerprint").select(
+    firsts = linked.groupBy("root").agg(F.min("first").alias("reached"), F.count("*").alias("n"))
+    reached = look_up(linked, firsts, "root", "reached", different, deal="fingerprint").select("fingerprint", "reached")
+    classes = stored(distinct.join(reached, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("reached", "first").alias("_first"), "n"), "classes")
+    return look_up(rows, classes, "fingerprint", "_first", total, deal="_row").select(
         *prints.columns, F.col("_first.id").alias("component_id"), (F.col("_first.row") == F.col("_row")).alias("is_first"))
 
 
