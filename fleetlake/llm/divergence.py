@@ -6,6 +6,9 @@ billionths, so all sums are exact and do not depend on the order of the rows.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
@@ -18,27 +21,68 @@ MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Source and term counts that one task compares at a time, on average.
 GROUP_COUNTS = 50_000
+#: Different terms that a task counts before it passes them on, and terms of one row that it passes on.
+HELD_TERMS = 300_000
+ROW_TERMS = 5_000
 
 #: Bytes of terms (ASCII letters and all bytes of other characters) with A-Z in lower case; others become a space.
 _TERM_BYTE = bytes(b + 32 * (65 <= b <= 90) if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def tagged_terms(docs: DataFrame, once: bool = False) -> DataFrame:
-    """``docs`` with ``terms`` in place of ``text``: its runs of ASCII letters and of all other characters, each followed by a space
-    and the language. With ``once``, a document names each term only once."""
+def _term_lists(text: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's terms in order: its runs of ASCII letters and of all other characters."""
+    return (t.translate(_TERM_BYTE).split() for t in utf8(text))
+
+
+def _strings(lists: Iterable[list[bytes]]) -> pa.Array:
+    found, ends = [], [0]
+    for terms in lists:
+        found += terms
+        ends.append(len(found))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.binary()).cast(pa.string()))
+
+
+def tagged_terms(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``terms`` in place of ``text``, each followed by a space and the language."""
 
     @F.arrow_udf("array<string>")
     def cut(text: pa.Array, lang: pa.Array) -> pa.Array:
-        found, ends = [], [0]
-        for t, language in zip(utf8(text), utf8(lang)):
-            words, tag = t.translate(_TERM_BYTE).split(), b" " + language
-            found += [word + tag for word in (set(words) if once else words)]
-            ends.append(len(found))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.binary()).cast(pa.string()))
+        return _strings([t + tag for t in terms] for terms, tag in zip(_term_lists(text), (b" " + name for name in utf8(lang))))
 
     return docs.select("lang", "source", cut.asNondeterministic()("text", "lang").alias("terms"))
 
 
+def term_sets(docs: DataFrame, enough: int) -> DataFrame:
+    """Rows of ``terms``, tagged with their language, from which a vectorizer learns which terms ``enough`` documents have.
+
+    A task counts the documents of each term first, and puts the term in that many rows. A term that reaches ``enough`` documents within
+    the task goes in ``enough`` rows, as that decides the matter. So common words are not passed on once for every document.
+    """
+
+    def rows(seen: dict[bytes, Counter[bytes]]) -> pa.RecordBatch:
+        layers: list[list[bytes]] = [[] for _ in range(enough)]
+        for lang, counts in seen.items():
+            for term, n in counts.items():
+                tagged = term + b" " + lang
+                for layer in layers[:n]:
+                    layer.append(tagged)
+        # No term is in a layer twice, so a layer may be cut into several rows.
+        cut = [layer[at : at + ROW_TERMS] for layer in layers for at in range(0, len(layer), ROW_TERMS)]
+        return pa.RecordBatch.from_arrays([_strings(cut)], names=["terms"])
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, Counter[bytes]] = defaultdict(Counter)
+        for batch in batches:
+            for terms, lang in zip(_term_lists(batch.column("text")), utf8(batch.column("lang"))):
+                seen[lang].update(set(terms))
+            if sum(map(len, seen.values())) > HELD_TERMS:
+                yield rows(seen)
+                seen.clear()
+        yield rows(seen)
+
+    return docs.select("lang", "text").mapInArrow(combine, "terms array<string>")
+
+
 def share(n: Column, total: Column, kept: Column) -> Column:
     """A smoothed share in billionths: one, and what ``n`` + 2 is of ``total`` and 2 for each kept term, rounded down.
 
@@ -63,7 +107,7 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[Da
     documents of its language is kept: the vocabulary has no size limit.
     """
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=2**31 - 1)
-    model = vectorizer.fit(tagged_terms(docs, once=True))
+    model = vectorizer.fit(term_sets(docs, min_documents))
     kept = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "tagged": pa.array(model.vocabulary, pa.string())})
     vocabulary = stored(docs.sparkSession.createDataFrame(kept).select(
         "index", F.expr("substring(tagged, instr(tagged, ' ') + 1)").alias("lang"), F.substring_index("tagged", " ", 1).alias("term")), "vocabulary")

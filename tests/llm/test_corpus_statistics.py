@@ -110,6 +110,19 @@ def test_source_divergence_equals_plain_arithmetic(docs):
     assert len(found) == len(want) and set(found) == want
 
 
+@pytest.mark.parametrize("held", [3, 300_000])
+def test_term_sets_decide_as_documents_do(docs, monkeypatch, held):
+    monkeypatch.setattr(divergence, "HELD_TERMS", held)
+    monkeypatch.setattr(divergence, "ROW_TERMS", 7)
+    terms, rows = Counter(), Counter()
+    for r in divergence.tagged_terms(docs).collect():
+        terms.update(set(r.terms))
+    for r in divergence.term_sets(docs, 4).collect():
+        assert len(set(r.terms)) == len(r.terms) <= 7
+        rows.update(r.terms)
+    assert terms.keys() == rows.keys() and all(rows[t] == n if n < 4 else 4 <= rows[t] <= n for t, n in terms.items())
+
+
 def test_empty_tables(spark, sf, docs, tmp_path):
     none, target = docs.limit(0), table(spark, sf, "benchmark")
     assert not resampling.resample(none, target).collect()
