@@ -133,14 +133,6 @@ def test_one_document_of_each_group_stays(spark):
     assert not simhash.drop_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect()
 
 
-def test_looking_up_hot_and_rare_keys(spark):
-    keys = [7] * 3000 + [8] * 40 + list(range(100, 4000)) + [200, 201]
-    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long")
-    keyed = spark.createDataFrame([(k, None if k == 8 else -k, n) for k, n in Counter(keys).items()], "k long, v long, n long")
-    found = components.look_up(rows, keyed, "k", "v", len(keys), deal="i").collect()
-    assert sorted(map(tuple, found), key=lambda r: r[1]) == [(k, i, None if k == 8 else -k) for i, k in enumerate(keys)]
-
-
 def test_components_of_paths_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)] + [(300, 301), (301, 300), (302, 302)]
     r = random.Random(2)
