@@ -120,15 +120,17 @@ def to_text_points(
 def parts_between(text: Column, sign: str) -> Column:
     """``text`` cut at every ``sign`` that no backslash escapes. Each part is matched from its start, escaped pairs first."""
     # The sign added at the end closes the last part, so a backslash there escapes nothing.
-    part = rf"(?s)\G((?:\\.(?!\z)|\\(?=.\z)|[^\\{sign}])*+){sign}"
-    return F.regexp_extract_all(F.concat(text, F.lit(sign)), F.lit(part), 1)
+    part = rf"(?s)\G((?:[^\\{sign}]++|\\.(?!\z)|\\(?=.\z))*+){sign}"
+    escaped = F.regexp_extract_all(F.concat(text, F.lit(sign)), F.lit(part), 1)
+    return F.when(~text.contains("\\"), F.split(text, sign)).otherwise(escaped)
 
 
 def kv(pair: Column) -> Column:
     """``key=value`` split at the first unescaped equals sign; the pair alone where there is none."""
-    key = r"(?s)^((?:\\.|[^\\=])*+)="
+    key = r"(?s)^((?:[^\\=]++|\\.)*+)="
     both = F.array(F.regexp_extract(pair, key, 1), F.regexp_extract(pair, f"{key}(.*)$", 2))
-    return F.when(pair.rlike(key), both).otherwise(F.array(pair))
+    escaped = F.when(pair.rlike(key), both).otherwise(F.array(pair))
+    return F.when(~pair.contains("\\"), F.split(pair, "=", 2)).otherwise(escaped)
 
 
 def parse_points(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:

@@ -116,3 +116,18 @@ def test_event_documents_equal_input(spark, odd):
 
 def test_shard_distribution_matches_sql(spark, sf):
     assert_same(ld.shard_distribution_job(spark, sf), duck(sf), ld.SHARD_DISTRIBUTION_SQL)
+
+
+def test_plain_text_is_cut_without_patterns_and_as_escaped_text_is(spark):
+    texts = ["", " ", "a", "a b", " a  b ", "a=b c==d", "=", "a\nb c"]
+    plain = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    # A backslash before x escapes no sign, so these are cut at the same places.
+    both = plain.select("t", F.concat(F.lit("\\x"), "t").alias("e"))
+    cut = both.select("t", *[formats.parts_between(F.col(c), " ").alias(f"{c}_parts") for c in "te"], *[formats.kv(F.col(c)).alias(f"{c}_kv") for c in "te"])
+    for row in cut.collect():
+        if row.t is not None:
+            assert row.t_parts == row.t.split(" ") and row.t_kv == row.t.split("=", 1)
+            assert row.e_parts == ("\\x" + row.t).split(" ") and row.e_kv == ("\\x" + row.t).split("=", 1)
+        else:
+            assert row.t_parts is None and row.t_kv == [None]
+    assert "split(t" in cut._jdf.queryExecution().toString()
