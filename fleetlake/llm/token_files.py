@@ -31,8 +31,6 @@ CACHED_WORDS, LONG_WORD = 1_000_000, 64
 
 #: Unicode's white space, which the tokenizer's own pattern calls ``\s``. Python also counts four separators from 0x1C on.
 _WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 0x1C <= ord(c) <= 0x1F)
-#: A space before more white space or the text's end, or at its start: tokens may reach over it.
-_JOINED = re.compile(f" (?:[{_WHITE}]|$)|^ ")
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: ASCII letters, then punctuation: two pre-tokens, written the same in the vocabulary.
 _PLAIN = re.compile(r"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
@@ -41,6 +39,12 @@ _PLAIN = re.compile(r"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
 _KEPT = np.arange(4) <= (np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[:, None]) % 4
 
 
+def has_joined_space(text: str) -> bool:
+    """Whether a space stands before more white space or the text's end, or at its start: tokens may reach over it."""
+    # Most texts have few kinds of white space, and one character is found much faster than two.
+    return text[:1] == " " or text[-1:] == " " or any(c in text and f" {c}" in text for c in _WHITE)
+
+
 class WordIds(dict):
     """Token ids, as bytes, of words that follow ``lead`` (a space or nothing); encoded when first asked for."""
 
@@ -49,14 +53,23 @@ class WordIds(dict):
         self.tokenizer, self.lead = tokenizer, lead
         self.model, self.sign = tokenizer.model, lead.replace(" ", "Ġ")  # a space, as byte-level vocabularies write it
         self.kind = {2: "H", 4: "I"}[dtype.itemsize]
+        self.marks: dict[str, bytes] = {}
 
     def _pre_token(self, text: str) -> bytes:
         return array(self.kind, [token.id for token in self.model.tokenize(text)]).tobytes()
 
+    def _after_letters(self, marks: str) -> bytes:
+        """Token ids of punctuation after letters. Few kinds make up nearly all, so single and double marks are kept."""
+        if len(marks) > 2:
+            return self._pre_token(marks)
+        if marks not in self.marks:
+            self.marks[marks] = self._pre_token(marks)
+        return self.marks[marks]
+
     def __missing__(self, word: str) -> bytes:
         if plain := _PLAIN.fullmatch(word):
             letters, marks = plain.groups()
-            ids = self[letters] + self._pre_token(marks) if letters and marks else self._pre_token(self.sign + word)
+            ids = self[letters] + self._after_letters(marks) if letters and marks else self._pre_token(self.sign + word)
         else:
             ids = array(self.kind, self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONG_WORD:
@@ -78,7 +91,7 @@ class TextIds:
         self.first, self.spaced = WordIds(tokenizer, self.dtype, ""), WordIds(tokenizer, self.dtype, " ")
 
     def encode(self, text: str) -> bytes:
-        if _JOINED.search(text):
+        if has_joined_space(text):
             return b"".join([self.spaced[c[1:]] if c[0] == " " else self.first[c] for c in _CHUNK.findall(text)])
         words = iter(text.split(" "))
         return self.first[next(words)] + b"".join(map(self.spaced.__getitem__, words))

@@ -130,3 +130,17 @@ def test_empty_tables(spark, sf, docs, tmp_path):
     assert not divergence.source_divergence(none).collect()
     token_files.write_tokens(none, str(tmp_path / "none"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert not token_files.read_tokens(spark, str(tmp_path / "none")).collect()
+
+
+def test_spaces_that_tokens_may_reach_over_are_found():
+    plain = ["", "a", "a b", "a\nb c", "a\n", "\na b", "\u3000a b", "a\x1cb \x1cc"]
+    joined = [" ", " a", "a ", "a  b", "a \nb", "a \u3000b", "a \xa0b", "a \n"]
+    assert [t for t in plain + joined if token_files.has_joined_space(t)] == joined
+
+
+def test_punctuation_after_letters_has_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "One, two, three; (four), five... six... seven), eight), nine!? ten!?"
+    ids = token_files.TextIds(path)
+    assert np.frombuffer(ids.encode(text), ids.dtype).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert set(ids.spaced.marks) == {",", ";", "),", "!?"}
