@@ -42,3 +42,8 @@ def test_hot_keys_are_cut_and_no_task_gets_all_rows(spark):
     assert len(sizes) == 8 and max(sizes) < 2 * 3000 / 8
     plan = ordering.running_sums(cut, ["k"], ["t"], ["v"])._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan and "TakeOrdered" not in plan
+
+
+def test_few_rows_need_few_ranges(spark):
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [ordering.ranges_for(spark, n) for n in (0, 1, ordering.RANGE_ROWS, ordering.RANGE_ROWS + 1, 10**12)] == [1, 1, 1, 2, most]
