@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -26,14 +27,18 @@ from tokenizers import Tokenizer
 from fleetlake.llm.texts import stored, table, texts
 from fleetlake.session import new_work_dir
 
-#: Words that a worker remembers, each of at most LONG_WORD characters.
-CACHED_WORDS, LONG_WORD = 1_000_000, 64
+#: Words that a worker remembers, each of at most LONG_WORD characters. A dict grows to twice its table beyond this number.
+CACHED_WORDS, LONG_WORD = 1_398_000, 64
 
 #: Unicode's white space, which the tokenizer's own pattern calls ``\s``. Python also counts four separators from 0x1C on.
 _WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 0x1C <= ord(c) <= 0x1F)
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-#: ASCII letters, then punctuation: two pre-tokens, written the same in the vocabulary.
-_PLAIN = re.compile(r"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
+#: A line break at an end or beside other white space.
+_JOINED_BREAK = re.compile(f"^\n|\n(?:[{_WHITE}]|\\Z)|[{_WHITE}]\n")
+#: Latin, Greek or Cyrillic letters.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ]+")
+#: Byte-level vocabularies write these bytes as the characters from U+0100 on, and all others as the character of that number.
+_SIGNS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 #: The bytes that each of a control byte's four ranks has among four: [control byte, rank, byte].
 _KEPT = np.arange(4) <= (np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[:, None]) % 4
@@ -50,13 +55,14 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, lead: str):
         super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
-        self.model, self.sign = tokenizer.model, lead.replace(" ", "Ġ")  # a space, as byte-level vocabularies write it
+        self.tokenizer, self.tokenize, self.lead = tokenizer, tokenizer.model.tokenize, lead
         self.kind = {2: "H", 4: "I"}[dtype.itemsize]
         self.marks: dict[str, bytes] = {}
+        self.unspaced = self  # the words that follow nothing
 
     def _pre_token(self, text: str) -> bytes:
-        return array(self.kind, [token.id for token in self.model.tokenize(text)]).tobytes()
+        signs = text.replace(" ", "Ġ") if text.isascii() else text.encode().decode("latin-1").translate(_SIGNS)
+        return array(self.kind, [token.id for token in self.tokenize(signs)]).tobytes()
 
     def _after_letters(self, marks: str) -> bytes:
         """Token ids of punctuation after letters. Few kinds make up nearly all, so single and double marks are kept."""
@@ -67,9 +73,14 @@ class WordIds(dict):
         return self.marks[marks]
 
     def __missing__(self, word: str) -> bytes:
-        if plain := _PLAIN.fullmatch(word):
-            letters, marks = plain.groups()
-            ids = self[letters] + self._after_letters(marks) if letters and marks else self._pre_token(self.sign + word)
+        # Letters or digits are one pre-token, and so is the punctuation after them.
+        stem = word.rstrip(punctuation)
+        if stem.isalnum() and (stem.isascii() and (stem.isalpha() or stem.isdecimal()) or _LETTERS.fullmatch(stem)):
+            ids = self[stem] + self._after_letters(word[len(stem):]) if len(stem) < len(word) else self._pre_token(self.lead + word)
+        elif "\n" in word and not _JOINED_BREAK.search(word):
+            # A line break between two words is a pre-token too. The words are kept, their rare combination is not.
+            before, *lines = word.split("\n")
+            return self[before] + b"".join([self.unspaced["\n"] + self.unspaced[line] for line in lines])
         else:
             ids = array(self.kind, self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONG_WORD:
@@ -89,6 +100,7 @@ class TextIds:
         tokenizer = Tokenizer.from_file(tokenizer_path)
         self.dtype = id_type(tokenizer)
         self.first, self.spaced = WordIds(tokenizer, self.dtype, ""), WordIds(tokenizer, self.dtype, " ")
+        self.spaced.unspaced = self.first
 
     def encode(self, text: str) -> bytes:
         if has_joined_space(text):

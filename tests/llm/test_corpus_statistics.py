@@ -144,3 +144,13 @@ def test_punctuation_after_letters_has_the_tokenizers_ids():
     ids = token_files.TextIds(path)
     assert np.frombuffer(ids.encode(text), ids.dtype).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert set(ids.spaced.marks) == {",", ";", "),", "!?"}
+
+
+def test_words_beside_a_line_break_are_kept_one_by_one():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, ids = Tokenizer.from_file(path), token_files.TextIds(path)
+    # Made-up words in several scripts, with line breaks beside words and beside other white space.
+    for text in ("Un café.\nÉlan, ночь\nΑώ 2024!", "a\n\nb c\n", "\na b", "a\n\tb c\r\nd", "x\x1c\ny \xadz ªµ 1a a1 's\n'sir <|endoftext|>\nx"):
+        assert np.frombuffer(ids.encode(text), ids.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, text
+    assert {"café", "ночь"} <= ids.spaced.keys() and {"Élan", "Αώ"} <= ids.first.keys()
+    assert "café.\nÉlan," not in ids.spaced
