@@ -12,9 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake.plans.iot import daily_rollup
-from fleetlake.schemas import SENSOR_READINGS, SPANS
+from fleetlake.schemas import CARD_TRANSACTIONS, SENSOR_READINGS, SPANS
 from fleetlake.streaming import readings, signals
-from fleetlake.streaming.cards import velocity_rows, with_card_velocity
+from fleetlake.streaming.cards import stream_card_profile, velocity_rows, with_card_velocity
 from fleetlake.streaming.files import BatchLimit, file_stream, run_until_caught_up
 
 
@@ -126,6 +126,25 @@ def test_late_transactions_of_a_card_are_returned(spark):
     assert found == {1: (0, None, None), 2: (0, None, None), 3: (1, 1.0, 60), 4: (1, 5.0, 10), 5: (0, None, None), 6: (1, 1.0, 50)}
 
 
+def test_card_state_has_a_part_for_each_core(spark):
+    base = tempfile.mkdtemp(prefix="cards-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for first in (0, 20):
+            rows = [{"TransactionID": i, "card1": i % 20, "TransactionDT": 100 * i, "TransactionAmt": 2.0} for i in range(first, first + 20)]
+            land(spark, [tuple(r.get(c) for c in CARD_TRANSACTIONS.names) for r in rows], CARD_TRANSACTIONS, f"{base}/landing")
+            out = stream_card_profile(spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    cols = ["TransactionID", "card1", "tx_count_1h", "seconds_since_last"]
+    found = {r[0]: r[1:] for r in out.select(*cols).collect()}
+    assert found == {i: (i % 20, int(i >= 20), 2000 if i >= 20 else None) for i in range(40)}
+    parts = [name for name in os.listdir(f"{base}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_malformed_csv_fails_the_load(spark, tmp_path):
     # made up for the test: the value of the second reading is no number
     (tmp_path / "landing").mkdir()
